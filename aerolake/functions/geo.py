@@ -88,3 +88,35 @@ def haversine_m(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2
 def lat_cell_deg(radius_m: float) -> float:
     """Latitude band height, in degrees, that spans ``radius_m`` on the sphere."""
     return math.degrees(radius_m / EARTH_RADIUS_M)
+
+
+def geohash_sql(lat: str, lon: str, precision: int = 7) -> str:
+    """The same geohash rule as :func:`geohash`, as DuckDB SQL text over two numeric expressions.
+
+    Used by the SQL statements that state independently what a roll-up returns.
+    """
+    total_bits = 5 * precision
+    lon_bits = (total_bits + 1) // 2
+    lat_bits = total_bits // 2
+
+    def index(value: str, low: float, span: float, bits: int) -> str:
+        n = 1 << bits
+        width = span / n
+        raw = f"CAST(floor(({value} - ({low})) / {span} * {float(n)}) AS BIGINT)"
+        fixed = (
+            f"(CASE WHEN {value} < ({low}) + {raw} * {width!r} THEN {raw} - 1 "
+            f"WHEN {value} >= ({low}) + ({raw} + 1) * {width!r} THEN {raw} + 1 ELSE {raw} END)"
+        )
+        return f"least(greatest({fixed}, 0), {n - 1})"
+
+    x = index(lon, -180.0, 360.0, lon_bits)
+    y = index(lat, -90.0, 180.0, lat_bits)
+    chars = []
+    for c in range(precision):
+        terms = []
+        for j in range(5):
+            k = 5 * c + j
+            src, width = (x, lon_bits) if k % 2 == 0 else (y, lat_bits)
+            terms.append(f"(((({src}) >> {width - 1 - k // 2}) & 1) << {4 - j})")
+        chars.append(f"substr('{GEOHASH_ALPHABET}', CAST(({' + '.join(terms)}) AS INTEGER) + 1, 1)")
+    return "(" + " || ".join(chars) + ")"
