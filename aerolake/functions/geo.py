@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Standard geohash base-32 digits, in value order 0..31.
@@ -22,41 +22,36 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _cell_index(value: Column, low: float, span: float, bits: int) -> Column:
+def _raw_index(value: Column, low: float, span: float, bits: int) -> Column:
+    n = 1 << bits
+    return F.floor((value - F.lit(low)) / F.lit(span) * F.lit(float(n)))
+
+
+def _fixed_index(value: Column, raw: Column, low: float, span: float, bits: int) -> Column:
     """Index of the ``2**bits`` equal slices of ``[low, low + span]`` holding ``value``.
 
     Equivalent to ``bits`` rounds of bisection where a value on a midpoint goes to
-    the upper half. The floor estimate is corrected against the exact slice edges
-    (dyadic fractions, so representable exactly) to undo floating-point rounding
-    in the division.
+    the upper half. The floor estimate ``raw`` is corrected against the exact
+    slice edges (dyadic fractions, so representable exactly) to undo
+    floating-point rounding in the division.
     """
     n = 1 << bits
     width = span / n
-    raw = F.floor((value - F.lit(low)) / F.lit(span) * F.lit(float(n)))
 
     def edge(i: Column) -> Column:
         return F.lit(low) + i.cast("double") * F.lit(width)
 
-    fixed = (
-        F.when(value < edge(raw), raw - 1)
-        .when(value >= edge(raw + 1), raw + 1)
-        .otherwise(raw)
-    )
-    return F.when(fixed < 0, F.lit(0)).when(fixed > n - 1, F.lit(n - 1)).otherwise(fixed)
+    fixed = F.when(value < edge(raw), raw - 1).when(value >= edge(raw + 1), raw + 1).otherwise(raw)
+    return F.least(F.greatest(fixed, F.lit(0)), F.lit(n - 1))
 
 
-def geohash(lat: Column | str, lon: Column | str, precision: int = 7) -> Column:
-    """Standard geohash of ``(lat, lon)`` with ``precision`` characters.
-
-    The ``5 * precision`` bits alternate longitude and latitude halvings,
-    longitude first, 1 for the upper half. NULL when either coordinate is NULL.
-    """
-    lat, lon = _as_col(lat), _as_col(lon)
+def _bits(precision: int) -> tuple[int, int]:
     total_bits = 5 * precision
-    lon_bits = (total_bits + 1) // 2
-    lat_bits = total_bits // 2
-    x = _cell_index(lon, -180.0, 360.0, lon_bits)
-    y = _cell_index(lat, -90.0, 180.0, lat_bits)
+    return (total_bits + 1) // 2, total_bits // 2
+
+
+def _chars(x: Column, y: Column, precision: int) -> Column:
+    lon_bits, lat_bits = _bits(precision)
 
     def stream_bit(k: int) -> Column:
         # Bit k of the interleaved stream, counted from the most significant end.
@@ -75,6 +70,38 @@ def geohash(lat: Column | str, lon: Column | str, precision: int = 7) -> Column:
     return F.concat(*chars)
 
 
+def with_geohash(df: DataFrame, lat: str, lon: str, out: str = "geohash", precision: int = 7) -> DataFrame:
+    """Add column ``out``: the standard geohash of columns ``lat``, ``lon`` with ``precision`` characters.
+
+    The ``5 * precision`` bits alternate longitude and latitude halvings,
+    longitude first, 1 for the upper half; NULL when either coordinate is NULL.
+    The cell indices are computed in their own projections so that each is
+    evaluated once per row and the generated code stays compact.
+    """
+    lon_bits, lat_bits = _bits(precision)
+    tmp = [f"_{out}_{k}" for k in ("rx", "ry", "x", "y")]
+    staged = (
+        df.withColumn(tmp[0], _raw_index(F.col(lon), -180.0, 360.0, lon_bits))
+        .withColumn(tmp[1], _raw_index(F.col(lat), -90.0, 180.0, lat_bits))
+        .withColumn(tmp[2], _fixed_index(F.col(lon), F.col(tmp[0]), -180.0, 360.0, lon_bits))
+        .withColumn(tmp[3], _fixed_index(F.col(lat), F.col(tmp[1]), -90.0, 180.0, lat_bits))
+    )
+    return staged.withColumn(out, _chars(F.col(tmp[2]), F.col(tmp[3]), precision)).drop(*tmp)
+
+
+def geohash(lat: Column | str, lon: Column | str, precision: int = 7) -> Column:
+    """Standard geohash as a single column expression.
+
+    Convenient for a handful of literal points; over tables prefer
+    :func:`with_geohash`, whose staged projections keep generated code small.
+    """
+    lat, lon = _as_col(lat), _as_col(lon)
+    lon_bits, lat_bits = _bits(precision)
+    x = _fixed_index(lon, _raw_index(lon, -180.0, 360.0, lon_bits), -180.0, 360.0, lon_bits)
+    y = _fixed_index(lat, _raw_index(lat, -90.0, 180.0, lat_bits), -90.0, 180.0, lat_bits)
+    return _chars(x, y, precision)
+
+
 def haversine_m(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: Column | str) -> Column:
     """Great-circle distance in metres on a sphere of radius ``EARTH_RADIUS_M``."""
     lat1, lon1, lat2, lon2 = map(_as_col, (lat1, lon1, lat2, lon2))

@@ -12,10 +12,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.functions.geo import with_geohash
 from aerolake.functions import (
     aqi_simplified,
     allergy_risk,
-    geohash,
     health_alert,
     local_time,
     null_if_nan,
@@ -42,12 +42,8 @@ def _with_cell(df: DataFrame) -> DataFrame:
     """Add the calendar date, station coordinates and their geohash cell."""
     lat = F.col("station_coordinates")[0]
     lon = F.col("station_coordinates")[1]
-    return (
-        df.withColumn("date", F.to_date(local_time("time")))
-        .withColumn("latitude", lat)
-        .withColumn("longitude", lon)
-        .withColumn("geohash", geohash(lat, lon, GEOHASH_PRECISION))
-    )
+    df = df.withColumn("date", F.to_date(local_time("time"))).withColumn("latitude", lat).withColumn("longitude", lon)
+    return with_geohash(df, "latitude", "longitude", "geohash", GEOHASH_PRECISION)
 
 
 def daily_weather(hourly: DataFrame, cities: Iterable[str] | str | None = None) -> DataFrame:
