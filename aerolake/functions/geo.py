@@ -42,7 +42,8 @@ def _fixed_index(value: Column, raw: Column, low: float, span: float, bits: int)
         return F.lit(low) + i.cast("double") * F.lit(width)
 
     fixed = F.when(value < edge(raw), raw - 1).when(value >= edge(raw + 1), raw + 1).otherwise(raw)
-    return F.least(F.greatest(fixed, F.lit(0)), F.lit(n - 1))
+    # least and greatest skip NULLs, so a missing coordinate is kept NULL explicitly.
+    return F.when(value.isNull(), F.lit(None).cast("long")).otherwise(F.least(F.greatest(fixed, F.lit(0)), F.lit(n - 1)))
 
 
 def _bits(precision: int) -> tuple[int, int]:
@@ -134,7 +135,7 @@ def geohash_sql(lat: str, lon: str, precision: int = 7) -> str:
             f"(CASE WHEN {value} < ({low}) + {raw} * {width!r} THEN {raw} - 1 "
             f"WHEN {value} >= ({low}) + ({raw} + 1) * {width!r} THEN {raw} + 1 ELSE {raw} END)"
         )
-        return f"least(greatest({fixed}, 0), {n - 1})"
+        return f"(CASE WHEN {value} IS NULL THEN NULL ELSE least(greatest({fixed}, 0), {n - 1}) END)"
 
     x = index(lon, -180.0, 360.0, lon_bits)
     y = index(lat, -90.0, 180.0, lat_bits)
