@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime
 import hashlib
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,38 +81,50 @@ def _run_date_filter(payloads: DataFrame, run_dates: Iterable[str] | None) -> Da
     return payloads.where(F.col("run_date").cast("string").isin(dates))
 
 
-def landing_rows(payloads: DataFrame) -> dict[str, DataFrame]:
-    """Bronze rows per feed from the winning payload of each request."""
-    chosen = P.chosen_payloads(payloads)
-    out = {feed: P.hourly_rows(chosen, feed, keep=["fetched_at"]).drop("payload_id") for feed in HOURLY_FEEDS}
-    out[STATION_FEED] = P.station_rows(chosen, keep=["fetched_at"]).drop("payload_id")
-    return out
+STAGED_PAYLOADS = (
+    "payload_id bigint, feed string, city string, request_lat double, request_lon double, run_date date, "
+    "fetched_at timestamp_ntz, http_status int, body string, _v variant, reason string, _winner boolean"
+)
+
 
+def stage_payloads(spark: SparkSession, payloads: DataFrame, path: str) -> DataFrame:
+    """Classify and rank the batch once and keep the result, partitioned by feed.
+
+    Every later landing step reads only its feed's slice of this table instead
+    of parsing and ranking all payloads again.
+    """
+    ranked = P.rank_requests(payloads)
+    ranked.write.mode("overwrite").partitionBy("feed").parquet(path)
+    return read_table(spark, path, STAGED_PAYLOADS)
 
-def land_feed(spark: SparkSession, payloads: DataFrame, store: str, feed: str) -> None:
+
+def land_feed(spark: SparkSession, staged: DataFrame, store: str, feed: str) -> None:
     """Replace the bronze partitions of ``feed`` that the winning payloads touch."""
-    rows = landing_rows(payloads)[feed]
-    overwrite_partitions(rows.select(*column_names(BRONZE_SCHEMAS[feed])), table_path(store, "bronze", feed), BRONZE_PARTITIONS)
+    winners = staged.where((F.col("feed") == feed) & F.col("_winner"))
+    if feed == STATION_FEED:
+        rows = P.station_rows(winners, keep=["fetched_at"])
+    else:
+        rows = P.hourly_rows(winners, feed, keep=["fetched_at"])
+    rows = rows.drop("payload_id").select(*column_names(BRONZE_SCHEMAS[feed]))
+    overwrite_partitions(rows, table_path(store, "bronze", feed), BRONZE_PARTITIONS)
 
 
-def land_quarantine(spark: SparkSession, payloads: DataFrame, store: str) -> None:
+def land_quarantine(spark: SparkSession, staged: DataFrame, store: str) -> None:
     """Keep unusable payloads aside with their reason, partitioned by run date."""
-    bad = P.classify_payloads(payloads).where(F.col("reason").isNotNull()).select(*column_names(QUARANTINE))
+    bad = staged.where(F.col("reason").isNotNull()).select(*column_names(QUARANTINE))
     overwrite_partitions(bad, table_path(store, "bronze", "quarantine"), ["run_date"])
 
 
-def landing_summary(payloads: DataFrame) -> DataFrame:
+def landing_summary(staged: DataFrame) -> DataFrame:
     """Rows landed per (feed, date_retrieved, city) for each request with a winning payload."""
-    chosen = P.chosen_payloads(payloads)
-    hours = chosen.where(F.col("feed") != STATION_FEED).select(
-        "feed", "run_date", "city", F.size(F.try_variant_get("_v", "$.hourly.time", "array<variant>")).alias("n")
-    )
-    stations = chosen.where(F.col("feed") == STATION_FEED).select(
-        "feed", "run_date", "city",
-        F.coalesce(F.size(F.from_json("body", P.STATION_BODY_SCHEMA).getField("data")), F.lit(0)).alias("n"),
-    )
-    return hours.unionByName(stations).select(
-        "feed", F.col("run_date").alias("date_retrieved"), "city", F.col("n").cast("bigint").alias("rows")
+    winners = staged.where("_winner")
+    hours = F.size(F.try_variant_get("_v", "$.hourly.time", "array<variant>"))
+    items = F.coalesce(F.size(F.from_json("body", P.STATION_BODY_SCHEMA).getField("data")), F.lit(0))
+    return winners.select(
+        "feed",
+        F.col("run_date").alias("date_retrieved"),
+        "city",
+        F.when(F.col("feed") == STATION_FEED, items).otherwise(hours).cast("bigint").alias("rows"),
     )
 
 
@@ -124,10 +137,14 @@ def run_bronze(
     input changes nothing. Returns rows landed per request.
     """
     batch = _run_date_filter(payloads, run_dates)
+    tag = steps.run_id if steps is not None else uuid.uuid4().hex[:12]
+    path = f"{store}/_staging/payloads/{tag}"
+    _step(steps, "bronze:stage", lambda: stage_payloads(spark, batch, path))
+    staged = read_table(spark, path, STAGED_PAYLOADS)
     for feed in HOURLY_FEEDS + [STATION_FEED]:
-        _step(steps, f"bronze:{feed}", lambda feed=feed: land_feed(spark, batch, store, feed))
-    _step(steps, "bronze:quarantine", lambda: land_quarantine(spark, batch, store))
-    return landing_summary(batch)
+        _step(steps, f"bronze:{feed}", lambda feed=feed: land_feed(spark, staged, store, feed))
+    _step(steps, "bronze:quarantine", lambda: land_quarantine(spark, staged, store))
+    return landing_summary(staged)
 
 
 # ---------------------------------------------------------------- silver

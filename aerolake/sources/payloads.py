@@ -105,14 +105,26 @@ def latest_payload_per_request(payloads: DataFrame) -> DataFrame:
     )
 
 
-def chosen_payloads(payloads: DataFrame) -> DataFrame:
-    """Usable payloads that win their request: latest ``fetched_at``, ties to the larger ``payload_id``.
+REQUEST_KEY = ["feed", "city", "run_date"]
+
 
-    A window per request holds only that request's retries.
+def rank_requests(payloads: DataFrame) -> DataFrame:
+    """Classify payloads and flag the winner of each request in ``_winner``.
+
+    The winner is the usable payload with the latest ``fetched_at`` (ties: the
+    larger ``payload_id``). Raw payloads are hash-partitioned by request
+    first, so bodies are parsed in parallel after a single shuffle and the
+    ranking window reuses that partitioning; a window holds one request's retries.
     """
-    df = classify_payloads(payloads).where(F.col("reason").isNull())
-    w = Window.partitionBy("feed", "city", "run_date").orderBy(F.col("fetched_at").desc(), F.col("payload_id").desc())
-    return df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
+    df = classify_payloads(payloads.repartition(*REQUEST_KEY))
+    usable = F.col("reason").isNull()
+    w = Window.partitionBy(*REQUEST_KEY).orderBy(usable.desc(), F.col("fetched_at").desc(), F.col("payload_id").desc())
+    return df.withColumn("_winner", usable & (F.row_number().over(w) == 1))
+
+
+def chosen_payloads(payloads: DataFrame) -> DataFrame:
+    """Usable payloads that win their request: latest ``fetched_at``, ties to the larger ``payload_id``."""
+    return rank_requests(payloads).where("_winner").drop("_winner")
 
 
 def hourly_rows(classified: DataFrame, feed: str, keep: list[str] | None = None) -> DataFrame:
