@@ -199,14 +199,16 @@ def gap_fill_temperature(historical_hourly: DataFrame, max_gap_hours: int = 6) -
     bounds = obs.groupBy("city").agg(F.min("instant").alias("lo"), F.max("instant").alias("hi"))
     grid = bounds.select("city", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("time"))
     series = grid.join(obs.withColumnRenamed("instant", "time"), ["city", "time"], "left")
+    # Both neighbours come from running frames (one per direction): a frame reaching
+    # to the end of the partition would be recomputed for every row.
     before = Window.partitionBy("city").orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy("city").orderBy("time").rowsBetween(0, Window.unboundedFollowing)
+    after = Window.partitionBy("city").orderBy(F.col("time").desc()).rowsBetween(Window.unboundedPreceding, 0)
     seen_t = F.when(F.col("observed").isNotNull(), F.col("time"))
     s = (
         series.withColumn("t0", F.last(seen_t, ignorenulls=True).over(before))
         .withColumn("v0", F.last("observed", ignorenulls=True).over(before))
-        .withColumn("t1", F.first(seen_t, ignorenulls=True).over(after))
-        .withColumn("v1", F.first("observed", ignorenulls=True).over(after))
+        .withColumn("t1", F.last(seen_t, ignorenulls=True).over(after))
+        .withColumn("v1", F.last("observed", ignorenulls=True).over(after))
     )
     gap_s = F.timestamp_diff("SECOND", F.col("t0"), F.col("t1"))
     frac = F.timestamp_diff("SECOND", F.col("t0"), F.col("time")) / gap_s
