@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -36,14 +37,24 @@ class TextEncoder:
         self.mark = mark[0] if len(mark) == 1 else None
         probe = ["Ab", "c,", "it's", "9", ".x", "<|", "é"]
         self.by_word = self._ids(" ".join(probe)) == self._ids("\n\t".join(probe)) == [i for w in probe for i in self._ids(w)]
+        # Words of plain letters can skip normalising and splitting where those only lower the case.
+        self.plain = all(self._plain_ids(w) == self._ids(w) for w in ("Ab", "THE", "Zebra", "qxz", "internationally"))
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _plain_ids(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word.lower())]
+
     def _learn(self, words: list[str]) -> None:
-        """Encode words not seen before, all in one call with a NUL word between them."""
+        """Encode words not seen before, those that aren't plain letters in one call with a NUL word between them."""
+        if self.plain:
+            model = self.tokenizer.model
+            plain = [w for w in words if w.isascii() and w.isalpha()]
+            self.words.update((w, array("I", [t.id for t in model.tokenize(w.lower())]).tobytes()) for w in plain)
+            words = [w for w in words if not (w.isascii() and w.isalpha())]
         if self.mark is not None:
-            ids = np.asarray(self._ids(" \0 ".join(words)), dtype="<u4")
+            ids = np.asarray(self.tokenizer.encode_batch_fast([" \0 ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
             cuts = np.flatnonzero(ids == self.mark)
             if len(cuts) == len(words) - 1:
                 edges = [-1, *cuts.tolist(), len(ids)]
