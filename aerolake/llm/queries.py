@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import packing, token_file
+from aerolake.llm import exact_dedup, mixing, packing, simhash, token_file
 from aerolake.llm.tokens import tokenizer_file
 from aerolake.session import new_store
 from aerolake.sources.tables import read_input
@@ -26,3 +26,21 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.cut_documents(read_input(spark, data_dir, "documents"), tokenizer_file(), END_ID, SEQUENCE_TOKENS)
     packed = packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint all documents and group those within two bits of each other."""
+    return simhash.near_duplicates(read_input(spark, data_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the mix takes of each document, beside its source's size and target."""
+    docs = read_input(spark, data_dir, "documents")
+    sizes = docs.select("doc_id", "source", mixing.word_count("text").alias("size")).checkpoint()
+    taken = mixing.with_copies(sizes, mixing.source_cuts(sizes))
+    return taken.select("doc.doc_id", "doc.size", "cut.source_size", "cut.target", (F.col("copies") * F.col("doc.size")).alias("taken"))
+
+
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents with the same text and say which one stays."""
+    return exact_dedup.exact_duplicates(read_input(spark, data_dir, "documents"))
