@@ -112,3 +112,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     names = named.groupBy("component").agg(F.min("first").alias("component_id"))
     by_mark = named.join(names, "component").select("fingerprint", "component_id")
     return marks.join(by_mark, "fingerprint").select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of each group of ``near_duplicates``, with all its columns: that with the smallest doc_id."""
+    groups = near_duplicates(docs, shingle_words, max_bits)
+    gone = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("gone"))
+    return docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
