@@ -195,7 +195,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_path)
         for whole in batches:
-            for batch in slices(whole, "text", 2_000_000):
+            for batch in slices(whole, "text", 4_000_000):
                 ids, offsets = encoder.encode_documents(batch["text"], end_id)
                 sizes = np.diff(offsets)
                 per_doc = -(-sizes // capacity)

@@ -115,7 +115,7 @@ def _segments(tokenizer_path: str, end_id: int):
             )
 
         for whole in batches:
-            for batch in slices(whole, "text", 2_000_000):
+            for batch in slices(whole, "text", 4_000_000):
                 new, offsets = encoder.encode_documents(batch["text"], end_id)
                 docs.append(batch["doc_id"].to_pylist())
                 sizes.append(np.diff(offsets))

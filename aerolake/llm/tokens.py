@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from functools import lru_cache
 
@@ -18,6 +19,19 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+# Byte-level vocabularies write each byte as a character: itself if printable in Latin-1, else one from U+0100 on.
+_PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARACTERS = {b: 0x100 + k for k, b in enumerate(b for b in range(0x100) if b not in _PRINTABLE)}
+
+
+ENDINGS = string.punctuation.replace(">", "")  # special tokens end with >
+
+
+def _is_plain(word: str) -> bool:
+    """Only letters that are composed already and whose lower case doesn't depend on their neighbours."""
+    return word.isalpha() and max(word) < "\u0130"
+
+
 class TextEncoder:
     """Encodes Arrow string arrays with a tokenizer file of the ``tokenizers`` library.
 
@@ -37,22 +51,23 @@ class TextEncoder:
         self.mark = mark[0] if len(mark) == 1 else None
         probe = ["Ab", "c,", "it's", "9", ".x", "<|", "é"]
         self.by_word = self._ids(" ".join(probe)) == self._ids("\n\t".join(probe)) == [i for w in probe for i in self._ids(w)]
-        # Words of plain letters can skip normalising and splitting where those only lower the case.
-        self.plain = all(self._plain_ids(w) == self._ids(w) for w in ("Ab", "THE", "Zebra", "qxz", "internationally"))
+        # Plain words can skip normalising and splitting where those only lower the case and map bytes to characters.
+        self.plain = all(self._plain_ids(w) == self._ids(w) for w in ("Ab", "THE", "qxz", "internationally", "Élan", "ÑANDÚ", "straße", "ēka"))
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _plain_ids(self, word: str) -> list[int]:
-        return [t.id for t in self.tokenizer.model.tokenize(word.lower())]
+        word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return [t.id for t in self.tokenizer.model.tokenize(word)]
 
     def _learn(self, words: list[str]) -> None:
-        """Encode words not seen before, those that aren't plain letters in one call with a NUL word between them."""
+        """Encode words not seen before, those that aren't plain in one call with a NUL word between them."""
         if self.plain:
-            model = self.tokenizer.model
-            plain = [w for w in words if w.isascii() and w.isalpha()]
-            self.words.update((w, array("I", [t.id for t in model.tokenize(w.lower())]).tobytes()) for w in plain)
-            words = [w for w in words if not (w.isascii() and w.isalpha())]
+            self.words.update((w, array("I", self._plain_ids(w)).tobytes()) for w in words if _is_plain(w))
+            words = [w for w in words if not _is_plain(w)]
         if self.mark is not None:
             ids = np.asarray(self.tokenizer.encode_batch_fast([" \0 ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
             cuts = np.flatnonzero(ids == self.mark)
@@ -63,8 +78,8 @@ class TextEncoder:
         self.words.update((w, np.asarray(self._ids(w), dtype="<u4").tobytes()) for w in words)
 
     def _learn_new(self, words: list[str]) -> None:
-        # A run of commas or full stops after a letter is a token run of its own.
-        stems = {w: w.rstrip(".,") for w in words}
+        # A run of punctuation that ends a word is split from the letters before it.
+        stems = {w: w.rstrip(ENDINGS) for w in words}
         split = {w: s for w, s in stems.items() if s != w and s[-1:].isalpha()}
         parts = {split.get(w, w) for w in words} | {w[len(s) :] for w, s in split.items()}
         if new := [p for p in parts if p not in self.words]:
@@ -79,7 +94,7 @@ class TextEncoder:
             return np.concatenate([np.empty(0, "<u4"), *each]), np.cumsum([0, *map(len, each)])
         lists = pc.ascii_split_whitespace(texts)
         coded = lists.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.words) > CACHED_WORDS:
             self.words.clear()
         if new := [w for w in words if w not in self.words]:

@@ -97,7 +97,7 @@ class ToxicityModel:
         """For each text a constant, and logarithms of the windows beyond each threshold and of all windows."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.saved) > CACHED_WORDS:
             self.saved.clear()
         self._learn([w for w in distinct if w not in self.saved])
