@@ -8,6 +8,8 @@ of all rows reduces to one small row of moments before any shuffle.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,15 +60,23 @@ def fit_forecast_correction(pairs: DataFrame) -> DataFrame:
     return out.select("city", "train_pairs", "intercept", "forecast_coef", "lead_coef")
 
 
-def forecast_bias_model(forecast_hourly: DataFrame, historical_hourly: DataFrame, test_from: str) -> DataFrame:
-    """Fit per-city corrections on fetches retrieved before ``test_from``; score later fetches.
+def later_quarter(days: DataFrame, column: str) -> datetime.date | None:
+    """The day that begins the last quarter of the time that ``column`` spans; None for no days."""
+    low, high = days.agg(F.min(column), F.max(column)).first()
+    return high - (high - low) / 4 if low else None
+
+
+def forecast_bias_model(forecast_hourly: DataFrame, historical_hourly: DataFrame, test_from: datetime.date | str | None = None) -> DataFrame:
+    """Fit per-city corrections on hours observed before ``test_from``; score later fetches.
+
+    Without ``test_from``, the fetches of the last quarter of the days are held out.
 
     Returns the coefficients with held-out pairs and the mean absolute error
     of the raw and of the corrected forecast.
     """
-    pairs = forecast_pairs(forecast_hourly, historical_hourly)
-    cut = F.lit(test_from).cast("date")
-    model = fit_forecast_correction(pairs.where(F.col("date_retrieved") < cut))
+    pairs = forecast_pairs(forecast_hourly, historical_hourly).checkpoint()
+    cut = F.lit(test_from or later_quarter(forecast_hourly, "date_retrieved")).cast("date")
+    model = fit_forecast_correction(pairs.where(F.date_add("date_retrieved", F.col("lead").cast("int")) < cut))
     test = pairs.where(F.col("date_retrieved") >= cut).join(model, "city", "inner")
     corrected = F.col("intercept") + F.col("forecast_coef") * F.col("forecast") + F.col("lead_coef") * F.col("lead")
     scores = test.groupBy("city").agg(
@@ -94,20 +104,22 @@ def next_day_examples(gold: DataFrame) -> DataFrame:
     return ex
 
 
-def next_day_aqi_model(gold: DataFrame, test_from: str, reg_param: float = 1e-3) -> DataFrame:
+def next_day_aqi_model(gold: DataFrame, test_from: datetime.date | str | None = None, reg_param: float = 1e-3) -> DataFrame:
     """Train a linear model of tomorrow's AQI on days before ``test_from``; evaluate on the rest.
 
+    Without ``test_from``, the last quarter of the days is held out. A day whose next day is
+    held out belongs to neither part.
     Returns one row per split ('train', 'test') with the number of examples,
     the model's RMSE and MAE, and the RMSE of carrying today's AQI forward.
     """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    ex = next_day_examples(gold)
+    ex = next_day_examples(gold).checkpoint()
     inputs = AQI_FEATURES + [f"{c}_missing" for c in AQI_FEATURES]
     data = VectorAssembler(inputCols=inputs, outputCol="features").transform(ex)
-    cut = F.lit(test_from).cast("date")
-    train = data.where(F.col("date") < cut)
+    cut = F.lit(test_from or later_quarter(ex, "date")).cast("date")
+    train = data.where(F.date_add("date", 1) < cut)
     test = data.where(F.col("date") >= cut)
     model = LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param, solver="normal").fit(train)
     parts = []

@@ -27,15 +27,11 @@ GEOHASH_PRECISION = 7
 
 
 def filter_cities(df: DataFrame, cities: Iterable[str] | str | None = None) -> DataFrame:
-    """Keep rows whose ``city`` is exactly one of ``cities``; ``None`` or ``""`` keeps all."""
+    """Keep rows whose ``city`` is exactly one of ``cities``; ``None`` or ``""`` keeps all, an empty list none."""
     if cities is None or cities == "":
         return df
-    if isinstance(cities, str):
-        cities = [cities]
-    cities = [c for c in cities if c]
-    if not cities:
-        return df
-    return df.where(F.col("city").isin(cities))
+    cities = [cities] if isinstance(cities, str) else [c for c in cities if c]
+    return df.where(F.col("city").isin(cities) if cities else F.lit(False))
 
 
 def _with_cell(df: DataFrame) -> DataFrame:

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions import EARTH_RADIUS_M, haversine_m
 from aerolake.functions.geo import with_geohash
+from aerolake.operators.graph import connected_components
 
 
 def _grid(radius_m: float) -> tuple[float, int]:
@@ -27,7 +28,8 @@ def _grid(radius_m: float) -> tuple[float, int]:
 
 
 def _cell_key(df: DataFrame, lat: str, lon: str, d: float, n_lon: int) -> DataFrame:
-    return df.withColumn("_cy", F.floor((F.col(lat) + F.lit(90.0)) / F.lit(d)).cast("int")).withColumn(
+    last = int(round(180.0 / d)) - 1  # the pole itself belongs to the last row of cells
+    return df.withColumn("_cy", F.least(F.floor((F.col(lat) + F.lit(90.0)) / F.lit(d)).cast("int"), F.lit(last))).withColumn(
         "_cx", F.pmod(F.floor((F.col(lon) + F.lit(180.0)) / F.lit(d)).cast("int"), F.lit(n_lon))
     )
 
@@ -148,41 +150,36 @@ def nearby_city_pairs(cities: DataFrame, radius_m: float = 25_000.0) -> DataFram
     return radius_join(q, p, radius_m).where(F.col("city_a") < F.col("city_b")).select("city_a", "city_b", "distance_m")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest node id of each node's connected component: ``node, component``.
-
-    Min-label propagation along edges, followed in each round by pointer
-    jumping (a node takes its label's label), which shortens long chains
-    quickly. Labels are checkpointed every round to keep the lineage short.
-    """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        via_edges = und.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
-        proposed = labels.unionByName(via_edges).groupBy("node").agg(F.min("label").alias("label"))
-        parent = proposed.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = proposed.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        labels = jumped
-        if changed.isEmpty():
-            break
-    return labels.select("node", F.col("label").alias("component"))
+def _linked_cell(lat: str, lon: str, link_m: float) -> Column:
+    """A cell so small that any two points in it lie within ``link_m`` of each other."""
+    side = math.degrees(link_m / EARTH_RADIUS_M) * 0.7  # below 1 / sqrt(2), for the diagonal
+    row = F.floor((F.col(lat) + F.lit(90.0)) / F.lit(side))
+    # Longitude is widest at the row's edge that is nearer to the equator.
+    south, north = row * side - 90.0, (row + 1) * side - 90.0
+    nearest = F.when((south <= 0) & (north >= 0), F.lit(0.0)).otherwise(F.least(F.abs(south), F.abs(north)))
+    step = F.lit(side) / F.greatest(F.cos(F.radians(nearest)), F.lit(1e-6))
+    return F.xxhash64(row, F.floor((F.col(lon) + F.lit(180.0)) / step))
 
 
 def connected_station_regions(stations: DataFrame, link_m: float = 5_000.0) -> DataFrame:
-    """Regions of stations linked by chains of stations at most ``link_m`` apart."""
-    located = located_stations(stations)
-    q = located.select(F.col("station_id").alias("src"), F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon"))
-    p = located.select(F.col("station_id").alias("dst"), F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
-    edges = radius_join(q, p, link_m).where(F.col("src") < F.col("dst")).select("src", "dst")
-    nodes = located.select(F.col("station_id").alias("node"))
-    comp = connected_components(nodes, edges)
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("region_size"))
-    return comp.join(sizes, "component").select(
-        F.col("node").alias("station_id"), F.col("component").alias("region"), "region_size"
+    """Regions of stations linked by chains of stations at most ``link_m`` apart.
+
+    Stations of one small cell are all within ``link_m`` of each other, so each is linked to the
+    cell's first station only, and two cells are linked by one of their pairs at most.
+    A dense area thus adds a link per station, not per pair.
+    """
+    located = located_stations(stations).withColumn("cell", _linked_cell("latitude", "longitude", link_m))
+    first = located.groupBy("cell").agg(F.min("station_id").alias("dst"))
+    inside = located.join(first, "cell").select(F.col("station_id").alias("src"), "dst")
+    side = lambda name, prefix: located.select(
+        F.col("station_id").alias(name), F.col("cell").alias(f"{name}_cell"), F.col("latitude").alias(f"{prefix}_lat"), F.col("longitude").alias(f"{prefix}_lon")
     )
+    across = radius_join(side("src", "q"), side("dst", "p"), link_m).where(F.col("src_cell") < F.col("dst_cell"))
+    across = across.groupBy("src_cell", "dst_cell").agg(F.min(F.struct("src", "dst")).alias("link")).select("link.src", "link.dst")
+    linked = connected_components(inside.unionByName(across)).withColumnRenamed("node", "station_id")
+    regions = located.select("station_id").join(linked, "station_id", "left").select("station_id", F.coalesce("component", "station_id").alias("region"))
+    sizes = regions.groupBy("region").agg(F.count(F.lit(1)).alias("region_size"))
+    return regions.join(sizes, "region").select("station_id", "region", "region_size")
 
 
 def station_density_cells(stations: DataFrame, precision: int = 5) -> DataFrame:

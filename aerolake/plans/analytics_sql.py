@@ -1,6 +1,6 @@
 """DuckDB statements of several analytics jobs, stated independently of their Spark plans."""
 
-from aerolake.plans.daily_oracle import WEATHER_SUMMARY_SQL
+from aerolake.plans.daily_sql import WEATHER_SUMMARY_SQL
 
 _INSTANT = "CAST(time AS TIMESTAMP)"
 

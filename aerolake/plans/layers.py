@@ -59,6 +59,7 @@ TABLE_SCHEMAS = {
     **{("silver", name): schema for name, schema, _, _ in SILVER_TABLES},
     ("gold", GOLD_TABLE): FORECAST_COMBINED,
 }
+FINISHED = "finished"
 PROGRESS_SCHEMA = "run_id string, step string, finished_at timestamp_ntz"
 
 
@@ -68,7 +69,8 @@ def table_path(store: str, layer: str, table: str) -> str:
 
 def read_stored(spark: SparkSession, store: str, layer: str, table: str) -> DataFrame:
     """A stored table, or an empty frame with its schema when nothing was written yet."""
-    return read_table_or_empty(spark, table_path(store, layer, table), TABLE_SCHEMAS[(layer, table)])
+    rows = read_table_or_empty(spark, table_path(store, layer, table), TABLE_SCHEMAS[(layer, table)])
+    return rows.where(F.col("fetched_at").isNotNull()) if layer == "bronze" else rows  # others mark emptied partitions
 
 
 # ---------------------------------------------------------------- bronze
@@ -77,8 +79,8 @@ def read_stored(spark: SparkSession, store: str, layer: str, table: str) -> Data
 def _run_date_filter(payloads: DataFrame, run_dates: Iterable[str] | None) -> DataFrame:
     if run_dates is None:
         return payloads
-    dates = [str(d) for d in run_dates]
-    return payloads.where(F.col("run_date").cast("string").isin(dates))
+    dates = [F.lit(str(d)).cast("date") for d in run_dates]
+    return payloads.where(F.col("run_date").isin(dates) if dates else F.lit(False))
 
 
 STAGED_PAYLOADS = (
@@ -100,12 +102,7 @@ def stage_payloads(spark: SparkSession, payloads: DataFrame, path: str) -> DataF
 
 def land_feed(spark: SparkSession, staged: DataFrame, store: str, feed: str) -> None:
     """Replace the bronze partitions of ``feed`` that the winning payloads touch."""
-    winners = staged.where((F.col("feed") == feed) & F.col("_winner"))
-    if feed == STATION_FEED:
-        rows = P.station_rows(winners, keep=["fetched_at"])
-    else:
-        rows = P.hourly_rows(winners, feed, keep=["fetched_at"])
-    rows = rows.drop("payload_id").select(*column_names(BRONZE_SCHEMAS[feed]))
+    rows = P.landed_rows(staged.where((F.col("feed") == feed) & F.col("_winner")), feed)
     overwrite_partitions(rows, table_path(store, "bronze", feed), BRONZE_PARTITIONS)
 
 
@@ -118,14 +115,7 @@ def land_quarantine(spark: SparkSession, staged: DataFrame, store: str) -> None:
 def landing_summary(staged: DataFrame) -> DataFrame:
     """Rows landed per (feed, date_retrieved, city) for each request with a winning payload."""
     winners = staged.where("_winner")
-    hours = F.size(F.try_variant_get("_v", "$.hourly.time", "array<variant>"))
-    items = F.coalesce(F.size(F.from_json("body", P.STATION_BODY_SCHEMA).getField("data")), F.lit(0))
-    return winners.select(
-        "feed",
-        F.col("run_date").alias("date_retrieved"),
-        "city",
-        F.when(F.col("feed") == STATION_FEED, items).otherwise(hours).cast("bigint").alias("rows"),
-    )
+    return winners.select("feed", F.col("run_date").alias("date_retrieved"), "city", P.item_count().alias("rows"))
 
 
 def run_bronze(
@@ -260,6 +250,16 @@ def run_id_for(payloads_source: str, run_dates: Sequence[str] | None, cities=Non
     return hashlib.sha256(key.encode()).hexdigest()[:16]
 
 
+def next_run_id(spark: SparkSession, store: str, payloads: DataFrame, run_dates: Iterable[str] | None = None) -> str:
+    """The id of a stopped run with the same dates and the same payloads, or else a new one."""
+    batch = _run_date_filter(payloads, run_dates)
+    seen = batch.agg(F.count(F.lit(1)), F.expr("sum(cast(xxhash64(payload_id, fetched_at, http_status) as decimal(38, 0)))")).first()
+    key = run_id_for(f"{seen[0]}|{seen[1]}", list(run_dates) if run_dates is not None else None)
+    steps = read_table_or_empty(spark, f"{store}/_progress", PROGRESS_SCHEMA)
+    finished = steps.where(F.col("run_id").startswith(key) & (F.col("step") == FINISHED)).count()
+    return f"{key}-{finished}"
+
+
 def daily_refresh(
     spark: SparkSession,
     payloads: DataFrame,
@@ -278,6 +278,7 @@ def daily_refresh(
     run_bronze(spark, payloads, store, run_dates, steps)
     run_silver(spark, store, cities, steps)
     run_gold(spark, store, cities, steps)
+    steps.run(FINISHED, lambda: None)
 
 
 def stored_counts(spark: SparkSession, store: str) -> DataFrame:
@@ -345,10 +346,14 @@ def gold_refresh_run(spark: SparkSession, data_dir: str, cities=None, store: str
 
 
 def daily_refresh_run(spark: SparkSession, data_dir: str, run_dates=None, store: str | None = None) -> DataFrame:
-    """Land, refresh silver and gold from an empty store; report rows per stored table."""
+    """Land, refresh silver and gold, and report the rows of each stored table.
+
+    A call after new payloads arrived, or after a finished run, is a run of its own. A call
+    after a run that stopped carries on where it did.
+    """
     store = store or new_store(spark, "daily")
     payloads = read_input(spark, data_dir, "feed_payloads")
-    daily_refresh(spark, payloads, store, run_id_for(data_dir, run_dates), run_dates)
+    daily_refresh(spark, payloads, store, next_run_id(spark, store, payloads, run_dates), run_dates)
     return stored_counts(spark, store)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions import pair_text
-from aerolake.schemas import FEED_VARIABLES, HOURLY_FEEDS, STATION_FEED
+from aerolake.schemas import BRONZE_SCHEMAS, FEED_VARIABLES, HOURLY_FEEDS, STATION_FEED, column_names
 
 # Reasons a payload cannot be landed, in the order they are checked.
 REASONS = ["http_status", "no_body", "bad_json", "missing_field", "length_mismatch"]
@@ -39,6 +39,12 @@ def _is_array(v: Column, path: str) -> Column:
     return _path(v, path, "array<variant>").isNotNull()
 
 
+def _is_number_array(v: Column, path: str) -> Column:
+    """True for an array of numbers and nulls."""
+    kind = F.schema_of_variant(_path(v, path, "variant"))
+    return F.coalesce(kind.rlike(_NUMERIC_KINDS.replace("^(", "^ARRAY<(VOID|").replace(")$", ")>$")), F.lit(False))
+
+
 def _array_size(v: Column, path: str) -> Column:
     return F.size(_path(v, path, "array<variant>"))
 
@@ -51,7 +57,7 @@ def _fields_and_lengths(v: Column, feed: Column) -> tuple[Column, Column]:
         present = _is_number(v, "$.latitude") & _is_number(v, "$.longitude") & _is_array(v, "$.hourly.time")
         equal = F.lit(True)
         for var in variables:
-            present = present & _is_array(v, f"$.hourly.{var}")
+            present = present & _is_number_array(v, f"$.hourly.{var}")
             equal = equal & (_array_size(v, f"$.hourly.{var}") == _array_size(v, "$.hourly.time"))
         fields_ok = F.when(feed == name, present).otherwise(fields_ok)
         lengths_ok = F.when(feed == name, equal).otherwise(lengths_ok)
@@ -164,6 +170,25 @@ def hourly_rows(classified: DataFrame, feed: str, keep: list[str] | None = None)
     )
 
 
+def item_count() -> Column:
+    """Hours or stations that a classified payload lists."""
+    hours = F.size(F.try_variant_get("_v", "$.hourly.time", "array<variant>"))
+    items = F.coalesce(F.size(F.from_json("body", STATION_BODY_SCHEMA).getField("data")), F.lit(0))
+    return F.when(F.col("feed") == STATION_FEED, items).otherwise(hours).cast("bigint")
+
+
+def landed_rows(winners: DataFrame, feed: str) -> DataFrame:
+    """Bronze rows of the payloads that won their request.
+
+    A winner that lists nothing gives one row with its partition's key alone, so that an
+    overwrite of partitions replaces what an older payload left there. Readers of stored
+    bronze tables skip rows without ``fetched_at``.
+    """
+    rows = station_rows(winners, keep=["fetched_at"]) if feed == STATION_FEED else hourly_rows(winners, feed, keep=["fetched_at"])
+    emptied = winners.where((F.col("feed") == feed) & (item_count() == 0)).select(F.col("run_date").alias("date_retrieved"), "city")
+    return rows.drop("payload_id").unionByName(emptied, allowMissingColumns=True).select(*column_names(BRONZE_SCHEMAS[feed]))
+
+
 def station_rows(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per listed station of each usable nearest-station payload.
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolake.plans import analytics, approx
-from aerolake.plans import analytics_oracle as sql
+from aerolake.plans import analytics_sql as sql
 from tests.conftest import sf_dir
 from tests.helpers import assert_same_rows, duckdb_rows
 

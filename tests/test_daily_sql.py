@@ -3,7 +3,7 @@
 import pytest
 
 from aerolake.plans import daily
-from aerolake.plans import daily_oracle as sql
+from aerolake.plans import daily_sql as sql
 from tests.conftest import sf_dir
 from tests.helpers import assert_same_rows, duckdb_rows
 

@@ -1,5 +1,7 @@
 """Layer jobs: idempotent reruns, resumable refresh, and silver/gold equal to the direct jobs."""
 
+import datetime
+
 from aerolake.plans import daily, layers
 from aerolake.session import new_store
 from aerolake.sources.tables import read_input
@@ -55,3 +57,38 @@ def test_silver_refresh_counts(spark):
     got = {r.table: (r.batch_rows, r.stored_rows) for r in layers.silver_refresh_run(spark, d).collect()}
     assert got["weather_summary"][0] == got["weather_summary"][1] == daily.weather_summary(spark, d).count()
     assert got["hourly_historical_analysis"][1] == daily.hourly_profile(spark, d).count()
+
+
+PAYLOADS = (
+    "payload_id bigint, feed string, city string, request_lat double, request_lon double, run_date date, "
+    "fetched_at timestamp_ntz, http_status int, body string"
+)
+
+
+def station_payload(payload_id, hour, stations):
+    """A made-up answer of the station service."""
+    data = ", ".join('{"id": "%s", "name": {"en": "x"}, "distance": 1.0}' % s for s in stations)
+    body = '{"meta": {"generated": "2026-03-02 00:00:00"}, "data": [%s]}' % data
+    return (payload_id, "nearest_stations", "a", 1.0, 2.0, datetime.date(2026, 3, 2), datetime.datetime(2026, 3, 2, hour), 200, body)
+
+
+def test_newer_empty_payload_clears_its_partition(spark):
+    store = new_store(spark, "emptied")
+    old = [station_payload(1, 1, ["s1", "s2"])]
+    layers.run_bronze(spark, spark.createDataFrame(old, PAYLOADS), store)
+    assert layers.read_stored(spark, store, "bronze", "nearest_stations").count() == 2
+    layers.run_bronze(spark, spark.createDataFrame([*old, station_payload(2, 2, [])], PAYLOADS), store)
+    assert layers.read_stored(spark, store, "bronze", "nearest_stations").count() == 0
+
+
+def test_second_day_equals_a_fresh_run(spark, tmp_path):
+    payloads = read_input(spark, sf_dir(SCALE), "feed_payloads")
+    dates = sorted(r[0] for r in payloads.select("run_date").distinct().collect())
+    first, both = str(tmp_path / "first"), str(tmp_path / "both")
+    payloads.where(payloads.run_date <= dates[len(dates) // 2]).write.parquet(f"{first}/feed_payloads.parquet")
+    payloads.write.parquet(f"{both}/feed_payloads.parquet")
+    store, fresh = new_store(spark, "two-days"), new_store(spark, "fresh")
+    layers.daily_refresh_run(spark, first, store=store)
+    layers.daily_refresh_run(spark, both, store=store)
+    layers.daily_refresh_run(spark, both, store=fresh)
+    assert_same_tables(snapshot(spark, store), snapshot(spark, fresh))

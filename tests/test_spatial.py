@@ -4,7 +4,7 @@ import pytest
 
 from aerolake.operators import spatial as ops
 from aerolake.plans import spatial
-from aerolake.plans import spatial_oracle as sql
+from aerolake.plans import spatial_sql as sql
 from tests.conftest import sf_dir
 from tests.helpers import assert_same_rows, duckdb_rows
 
