@@ -115,7 +115,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """One row of each group of ``near_duplicates``, with all its columns: that with the smallest doc_id."""
+    """One row of each group of ``near_duplicates``, with all its columns: that with the smallest doc_id.
+
+    Rows without a doc_id stay, and so do all rows that share the doc_id that stays.
+    """
     groups = near_duplicates(docs, shingle_words, max_bits)
     gone = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("gone"))
     return docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
