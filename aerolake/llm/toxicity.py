@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from aerolake.llm.tokens import CACHED_WORDS, slices
 
-TOXIC_SAMPLE, ORDINARY_SAMPLE = 2_000, 4_000  # labelled texts that a model is trained on, at most
+TOXIC_SAMPLE, ORDINARY_SAMPLE = 1_500, 2_000  # labelled texts that a model is trained on, at most
 THRESHOLDS = (1, 2, 3, 4)  # saved bytes
 CUTOFF = 0.7
 SHORTEST, LONGEST = 5, 14  # bytes of a word beginning, with the space before it
@@ -36,15 +36,19 @@ LEAD = bytes([1, 2, 3, 4, 5, 6, 7, 8, 14, 15, 16, 17, 18, 19, 20, 21])
 
 def _beginnings(texts: list[str]) -> tuple[Counter, int]:
     """How many different contexts (a word and the next one) have each word beginning; copies of a text add none."""
-    pairs = set()
+    seen, words = set(), Counter()
     for text in texts:
-        words = text.lower().split()
-        pairs.update(zip(words, [*words[1:], ""]))
+        own = text.lower().split()
+        for word, after in zip(own, [*own[1:], ""]):
+            if (context := hash((word, after))) not in seen:  # a number takes far less memory than the words
+                seen.add(context)
+                words[word] += 1
     count = Counter()
-    for word, _ in pairs:
+    for word, n in words.items():
         b = f" {word}".encode()
-        count.update(b[:k] for k in range(SHORTEST, min(len(b), LONGEST) + 1))
-    return count, len(pairs)
+        for k in range(SHORTEST, min(len(b), LONGEST) + 1):
+            count[b[:k]] += n
+    return count, len(seen)
 
 
 def distinctive(of: tuple[Counter, int], against: tuple[Counter, int], times: float, most_bytes: int = 4_000) -> list[bytes]:
@@ -136,6 +140,7 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     rows.sort(key=lambda r: (r.id, r.text))
     toxic, ordinary = (_beginnings([r.text for r in rows if r.toxic == value]) for value in (1, 0))
     model = ToxicityModel(distinctive(toxic, ordinary, 10), distinctive(ordinary, toxic, 1.5, 400), np.zeros(len(THRESHOLDS) + 2))
+    del toxic, ordinary  # they take more memory than all that follows
     if rows:
         y = np.array([r.toxic for r in rows], dtype=float)
         model.weights = _calibrate(model.features(pa.array([r.text for r in rows], pa.string())), y, share)
