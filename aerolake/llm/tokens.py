@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 1_000_000  # bound on a worker's memory, not on what is encoded
+CACHED_WORDS = 500_000  # bound on a worker's memory, not on what is encoded
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
