@@ -11,7 +11,7 @@ from aerolake.functions.rules import (
     null_if_nan,
     outdoor_score,
 )
-from aerolake.functions.text import hour_start, local_date, local_time, normalise_city, pair_text
+from aerolake.functions.text import local_time, normalise_city, pair_text
 
 __all__ = [
     "ALERT_LEVELS",
@@ -24,8 +24,6 @@ __all__ = [
     "geohash",
     "haversine_m",
     "health_alert",
-    "hour_start",
-    "local_date",
     "local_time",
     "normalise_city",
     "null_if_nan",

@@ -6,7 +6,6 @@ whole-stage code generation with no Python in the executor path.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,11 +112,6 @@ def haversine_m(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2
     return F.lit(2.0 * EARTH_RADIUS_M) * F.asin(F.sqrt(a))
 
 
-def lat_cell_deg(radius_m: float) -> float:
-    """Latitude band height, in degrees, that spans ``radius_m`` on the sphere."""
-    return math.degrees(radius_m / EARTH_RADIUS_M)
-
-
 def geohash_sql(lat: str, lon: str, precision: int = 7) -> str:
     """The same geohash rule as :func:`geohash`, as DuckDB SQL text over two numeric expressions.
 

@@ -25,16 +25,6 @@ def local_time(c: Column | str = "time") -> Column:
     return _c(c).cast("timestamp_ntz")
 
 
-def local_date(c: Column | str = "time") -> Column:
-    return F.to_date(local_time(c))
-
-
-def hour_start(c: Column | str) -> Column:
-    """TIMESTAMP_NTZ truncated to the hour, independent of the session time zone."""
-    ts = _c(c)
-    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
-
-
 def pair_text(a: Column | str, b: Column | str) -> Column:
     """A coordinate pair as text, ``(a, b)``, each number in its shortest round-trip form."""
     return F.concat(F.lit("("), _c(a).cast("string"), F.lit(", "), _c(b).cast("string"), F.lit(")"))

@@ -61,40 +61,23 @@ def heavy_cities(hourly: DataFrame, share: float = 0.05) -> DataFrame:
     )
 
 
+SAMPLE_BUCKETS = 4096
+
+
 def sample_per_city(hourly: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A per-city random sample of exactly ``ceil(fraction * rows of the city)`` rows.
 
-    Each row gets a seeded hash of its content as a random key, so the sample
-    does not depend on how the input is partitioned; copies of a row share a
-    key but are still drawn as separate rows. Rows whose key falls below a
-    per-city threshold (sized so the candidates exceed the target with
-    overwhelming probability) are ranked per city and the lowest keys kept; a
-    city whose candidates fall short is ranked over all its rows instead, so
-    the size is always exact.
+    A seeded hash of its content deals each row to one of its city's buckets. Buckets are taken
+    whole, in order, until the sample is full; only of the last one some rows are left out. Rows
+    are numbered within their bucket, so no task holds a whole city.
     """
-    cols = hourly.columns
-    keyed = hourly.withColumn(
-        "_u", (F.abs(F.xxhash64(F.lit(seed), *cols)) % F.lit(1 << 52)) / F.lit(float(1 << 52))
-    )
-    counts = (
-        hourly.groupBy("city")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_k", F.ceil(F.lit(fraction) * F.col("_n")).cast("long"))
-        .withColumn(
-            "_p", F.least(F.lit(1.0), (F.col("_k") + F.lit(10.0) * F.sqrt(F.col("_k")) + F.lit(20.0)) / F.col("_n"))
-        )
-    )
-    j = keyed.join(counts, "city")
-    cand = j.where(F.col("_u") < F.col("_p"))
-    w = Window.partitionBy("city").orderBy("_u")
-    enough = (
-        cand.groupBy("city")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .join(counts, "city")
-        .where(F.col("_c") >= F.col("_k"))
-        .select("city")
-    )
-    fast = cand.join(enough, "city", "left_semi").withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_k"))
-    short = counts.select("city").join(enough, "city", "left_anti")
-    slow = j.join(short, "city", "left_semi").withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= F.col("_k"))
-    return fast.unionByName(slow).select(*cols)
+    key = F.xxhash64(F.lit(seed), *hourly.columns)
+    keyed = hourly.withColumn("_key", key).withColumn("_bucket", F.pmod("_key", F.lit(SAMPLE_BUCKETS)))
+    counts = keyed.groupBy("city", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("city")
+    size = F.ceil(F.lit(fraction) * F.sum("_n").over(w))
+    before = F.sum("_n").over(w.orderBy("_bucket")) - F.col("_n")
+    wanted = counts.select(F.col("city").alias("_city"), F.col("_bucket").alias("_taken"), (size - before).alias("_wanted"))
+    dealt = keyed.join(wanted.where("_wanted > 0"), F.col("city").eqNullSafe(F.col("_city")) & (F.col("_bucket") == F.col("_taken")))
+    place = F.row_number().over(Window.partitionBy("city", "_bucket").orderBy("_key"))
+    return dealt.withColumn("_place", place).where("_place <= _wanted").select(*hourly.columns)

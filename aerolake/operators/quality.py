@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolake.functions import local_time
+from aerolake.functions import local_time, normalise_city
 from aerolake.functions.geo import with_geohash
 
 FEED_MEASURE = {"historical": "temperature_2m", "forecast": "temperature_2m", "air_quality": "pm2_5"}
@@ -143,3 +143,34 @@ def regional_daily_weather(daily: DataFrame) -> DataFrame:
         F.avg("temp_avg").alias("temp_avg"),
         F.avg("total_precipitation").alias("precipitation_avg"),
     )
+
+
+def backfill_requests(points: DataFrame, hourly: DataFrame, lookback_days: int = 8) -> DataFrame:
+    """Runs of consecutive days on which a city of ``points`` has fewer than 24 observed hours.
+
+    The span runs from the first retrieval day to ``lookback_days`` before the last one, as later
+    days are fetched again anyway. The hours of a day are one bit each, so they are combined
+    before the shuffle; a city then has one row per day, which bounds the window.
+    """
+    ts = local_time("time")
+    observed = (
+        hourly.where(F.col("temperature_2m").isNotNull())
+        .select(normalise_city("city").alias("city"), F.to_date(ts).alias("date"), F.hour(ts).alias("hour"))
+        .groupBy("city", "date")
+        .agg(F.bit_count(F.bit_or(F.expr("shiftleft(1, hour)"))).alias("hours"))
+    )
+    span = hourly.agg(F.min("date_retrieved").alias("first"), F.date_sub(F.max("date_retrieved"), lookback_days).alias("last"))
+    days = span.where("first <= last").select(F.explode(F.sequence("first", "last")).alias("date"))
+    missing = (
+        points.crossJoin(F.broadcast(days))  # calendar days of the span
+        .join(observed, ["city", "date"], "left")
+        .withColumn("missing", 24 - F.coalesce("hours", F.lit(0)))
+        .where("missing > 0")
+    )
+    run = F.date_sub("date", F.row_number().over(Window.partitionBy("city").orderBy("date")))
+    return (
+        missing.withColumn("_run", run)
+        .groupBy("city", "latitude", "longitude", "_run")
+        .agg(F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.sum("missing").cast("bigint").alias("missing_hours"))
+        .select("city", "start_date", "end_date", "missing_hours", "latitude", "longitude")
+    )

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolake.functions import ALERT_LEVELS
+from aerolake.functions import ALERT_LEVELS, aqi_simplified, normalise_city
+from aerolake.operators import rollups
 
 
 def alert_days(gold: DataFrame) -> DataFrame:
@@ -149,3 +150,35 @@ def table_stats(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def newest_fetch(hourly: DataFrame) -> DataFrame:
+    """Rows of each city's newest fetch, copies counted once, with normalised city names."""
+    rows = hourly.withColumn("city", normalise_city("city"))
+    newest = rows.groupBy("city").agg(F.max("fetched_at").alias("fetched_at"))
+    return rows.join(newest, ["city", "fetched_at"]).select(*hourly.columns).distinct()
+
+
+def city_bulletins(forecast_hourly: DataFrame, air_quality_hourly: DataFrame) -> DataFrame:
+    """The scored forecast of each city's newest fetches, one row per city.
+
+    Averages and rain are rounded before scoring, so that the order of summation cannot move a
+    day over a threshold.
+    """
+    forecast, air = newest_fetch(forecast_hourly), newest_fetch(air_quality_hourly)
+    weather = rollups.daily_weather(forecast)
+    air_daily = rollups.air_quality_daily(air)
+    weather = weather.withColumns({c: F.round(c, 6) for c in ("temp_avg", "total_precipitation", "avg_windspeed")})
+    air_daily = air_daily.withColumns({c: F.round(c, 6) for c in ("pm10_avg", "pm2_5_avg", "co_avg")})
+    scored = rollups.forecast_combined(weather, air_daily.withColumn("aqi_simplified", aqi_simplified("pm2_5_avg")))
+    day = F.struct(
+        "date", "temp_min", "temp_max", F.round("total_precipitation", 1).alias("rain"), "health_alert", "allergy_risk", "outdoor_score"
+    )
+    best = F.when(F.col("outdoor_score").isNotNull(), F.struct("outdoor_score", (-F.unix_date("date")).alias("day")))
+    issued = forecast.groupBy("city").agg(F.max("fetched_at").alias("issued_at"))
+    return (
+        scored.groupBy("city")
+        .agg(F.date_from_unix_date(-F.max(best)["day"]).alias("best_date"), F.sort_array(F.collect_list(day)).alias("days"))
+        .join(issued, "city")
+        .select("city", "issued_at", "best_date", "days")
+    )

@@ -100,18 +100,29 @@ def rolling_7day(daily: DataFrame) -> DataFrame:
 
 
 def temperature_anomaly(hourly: DataFrame, profile: DataFrame) -> DataFrame:
-    """Daily mean, max and min departure of hourly temperatures from the city's hour-of-day mean."""
+    """Daily mean, max and min departure of hourly temperatures from the city's hour-of-day mean.
+
+    Temperatures are combined per city, day and hour before they meet the profile, so a city
+    with many rows reaches the join with 24 rows a day.
+    """
     ts = local_time("time")
-    rows = hourly.select(
-        "city", F.hour(ts).alias("hour"), F.to_date(ts).alias("date"), null_if_nan("temperature_2m").alias("t")
-    ).where(F.col("t").isNotNull())
-    prof = profile.select("hour", "city", F.col("temp_avg").alias("normal"))
-    dep = rows.join(prof, ["hour", "city"], "inner").withColumn("d", F.col("t") - F.col("normal"))
-    return dep.groupBy("city", "date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg("d").alias("anomaly"),
-        F.max("d").alias("max_anomaly"),
-        F.min("d").alias("min_anomaly"),
+    t = null_if_nan("temperature_2m")
+    hours = (
+        hourly.select("city", F.to_date(ts).alias("date"), F.hour(ts).alias("hour"), t.alias("t"))
+        .where(F.col("t").isNotNull())
+        .groupBy("city", "date", "hour")
+        .agg(F.count("t").alias("n"), F.sum("t").alias("total"), F.max("t").alias("high"), F.min("t").alias("low"))
+    )
+    normal = F.col("temp_avg")
+    return (
+        hours.join(profile.select("hour", "city", "temp_avg"), ["hour", "city"])
+        .groupBy("city", "date")
+        .agg(
+            F.sum("n").alias("rows"),
+            (F.sum(F.col("total") - F.col("n") * normal) / F.sum("n")).alias("anomaly"),
+            F.max(F.col("high") - normal).alias("max_anomaly"),
+            F.min(F.col("low") - normal).alias("min_anomaly"),
+        )
     )
 
 

@@ -29,7 +29,7 @@ from aerolake.schemas import (
     column_names,
 )
 from aerolake.session import new_store
-from aerolake.sinks.tables import overwrite_partitions, upsert
+from aerolake.sinks.tables import overwrite_partitions, remove_own, upsert_stored
 from aerolake.sources import payloads as P
 from aerolake.sources.tables import read_input, read_table, read_table_or_empty
 
@@ -79,7 +79,7 @@ def read_stored(spark: SparkSession, store: str, layer: str, table: str) -> Data
 def _run_date_filter(payloads: DataFrame, run_dates: Iterable[str] | None) -> DataFrame:
     if run_dates is None:
         return payloads
-    dates = [F.lit(str(d)).cast("date") for d in run_dates]
+    dates = [datetime.date.fromisoformat(str(d)) for d in run_dates]
     return payloads.where(F.col("run_date").isin(dates) if dates else F.lit(False))
 
 
@@ -118,23 +118,33 @@ def landing_summary(staged: DataFrame) -> DataFrame:
     return winners.select("feed", F.col("run_date").alias("date_retrieved"), "city", P.item_count().alias("rows"))
 
 
-def run_bronze(
+def staging_path(store: str, tag: str) -> str:
+    return f"{store}/_staging/payloads/{tag}"
+
+
+def land_payloads(
     spark: SparkSession, payloads: DataFrame, store: str, run_dates: Iterable[str] | None = None, steps=None
 ) -> DataFrame:
     """Land raw payloads as four bronze tables plus a quarantine table.
 
     Only partitions present in the batch are replaced, so a rerun with the same
-    input changes nothing. Returns rows landed per request.
+    input changes nothing. Returns the batch with each payload's ``reason`` and ``_winner``.
     """
     batch = _run_date_filter(payloads, run_dates)
-    tag = steps.run_id if steps is not None else uuid.uuid4().hex[:12]
-    path = f"{store}/_staging/payloads/{tag}"
+    path = staging_path(store, steps.run_id if steps is not None else uuid.uuid4().hex[:12])
     _step(steps, "bronze:stage", lambda: stage_payloads(spark, batch, path))
-    staged = read_table(spark, path, STAGED_PAYLOADS)
+    staged = read_table_or_empty(spark, path, STAGED_PAYLOADS)  # a finished run has removed it
     for feed in HOURLY_FEEDS + [STATION_FEED]:
         _step(steps, f"bronze:{feed}", lambda feed=feed: land_feed(spark, staged, store, feed))
     _step(steps, "bronze:quarantine", lambda: land_quarantine(spark, staged, store))
-    return landing_summary(staged)
+    return staged
+
+
+def run_bronze(
+    spark: SparkSession, payloads: DataFrame, store: str, run_dates: Iterable[str] | None = None, steps=None
+) -> DataFrame:
+    """:func:`land_payloads`, returning the rows landed per request."""
+    return landing_summary(land_payloads(spark, payloads, store, run_dates, steps))
 
 
 # ---------------------------------------------------------------- silver
@@ -163,7 +173,7 @@ def refresh_silver_table(spark: SparkSession, store: str, name: str, batch: Data
     staged_rows = read_table(spark, staged, schema)
     if staged_rows.isEmpty():
         return
-    upsert(spark, staged_rows, path, schema, keys, ["city"])
+    upsert_stored(spark, staged_rows, path, schema, keys, ["city"])
 
 
 def run_silver(spark: SparkSession, store: str, cities=None, steps=None, bronze=None) -> None:
@@ -192,7 +202,7 @@ def run_gold(spark: SparkSession, store: str, cities=None, steps=None) -> None:
         gold_batch(spark, store, cities).write.mode("overwrite").parquet(staged)
         rows = read_table(spark, staged, FORECAST_COMBINED)
         if not rows.isEmpty():
-            upsert(spark, rows, path, FORECAST_COMBINED, ["date", "city"], ["city"])
+            upsert_stored(spark, rows, path, FORECAST_COMBINED, ["date", "city"], ["city"])
 
     _step(steps, f"gold:{GOLD_TABLE}", write)
 
@@ -212,14 +222,14 @@ class Progress:
         self.path = f"{store}/_progress"
         self.run_id = run_id
         self.limit = limit
-        self.executed = 0
+        self.executed: list[str] = []
         done = read_table_or_empty(spark, self.path, PROGRESS_SCHEMA).where(F.col("run_id") == run_id)
         self.done = {r["step"] for r in done.select("step").distinct().collect()}
 
     def run(self, name: str, fn) -> None:
         if name in self.done:
             return
-        if self.limit is not None and self.executed >= self.limit:
+        if self.limit is not None and len(self.executed) >= self.limit:
             raise StopRefresh(name)
         fn()
         marker = self.spark.createDataFrame(
@@ -227,7 +237,7 @@ class Progress:
         )
         marker.coalesce(1).write.mode("append").parquet(self.path)
         self.done.add(name)
-        self.executed += 1
+        self.executed.append(name)
 
 
 class StopRefresh(Exception):
@@ -279,6 +289,8 @@ def daily_refresh(
     run_silver(spark, store, cities, steps)
     run_gold(spark, store, cities, steps)
     steps.run(FINISHED, lambda: None)
+    if "bronze:stage" in steps.executed:  # a copy that an earlier, stopped call staged stays
+        remove_own(spark, staging_path(store, run_id))
 
 
 def stored_counts(spark: SparkSession, store: str) -> DataFrame:

@@ -8,15 +8,19 @@ replaced, every other partition keeps its files.
 
 Guarantees are weaker than a transactional table format: a commit that
 replaces several partitions is not atomic across them, and only one writer
-may change a table at a time. Every write here is idempotent, so a job
-stopped mid-commit is repaired by running it again with the same input.
+may change a table at a time. Merges also rewrite older rows, so they store the
+merged rows beside the table first; the next merge completes one that stopped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolake.schemas import column_names
 from aerolake.sources.tables import read_table, table_exists
@@ -36,16 +40,18 @@ def _writer(df: DataFrame, partition_by: Sequence[str]):
     return df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
+def overwrite_partitions(
+    df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet", **options: str
+) -> None:
     """Replace the partitions that occur in ``df``; leave all others untouched.
 
-    Creates the table when missing. An empty ``df`` changes nothing.
+    Creates the table when missing. An empty ``df`` changes nothing. ``options`` go to the writer.
     """
     _check_columns(df, partition_by)
     (
         _writer(df, partition_by)
         .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .options(partitionOverwriteMode="dynamic", **options)
         .format(fmt)
         .save(path)
     )
@@ -61,14 +67,65 @@ def create_or_append(df: DataFrame, path: str, partition_by: Sequence[str] | Non
         df.write.mode("append").format(fmt).save(path)
 
 
+def _file(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that file system takes it."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run has written itself."""
+    files, folder = _file(spark, path)
+    files.delete(folder, True)
+
+
+READY, APPLIED = "_READY", "_APPLIED"  # markers in the folder of a merge's rows
+
+
+@contextmanager
+def _stored_copy(spark: SparkSession, df: DataFrame, path: str, fmt: str, mark_ready: bool = False) -> Iterator[DataFrame]:
+    """``df`` as stored in a new folder below the table, removed again unless the caller fails."""
+    copy = f"{path}/_merges/{uuid.uuid4().hex}"
+    df.write.format(fmt).save(copy)
+    files, ready = _file(spark, f"{copy}/{READY}")
+    if mark_ready:
+        files.createNewFile(ready)
+    yield spark.read.schema(df.schema).format(fmt).load(copy)
+    files.delete(ready, False)  # first, as a half-removed copy must not be used
+    files.delete(ready.getParent(), True)
+
+
+def _replace_partitions_safely(spark: SparkSession, rows: DataFrame, path: str, partition_by: Sequence[str], fmt: str) -> None:
+    """Overwrite partitions with ``rows``, which may come from the same partitions, so that a stop loses no row."""
+    with _stored_copy(spark, rows, path, fmt, mark_ready=True) as copy:
+        overwrite_partitions(copy, path, partition_by, fmt)
+
+
+def finish_stopped_merge(spark: SparkSession, path: str, schema: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
+    """Repeat the last step of a merge that stopped while it replaced partitions of the table at ``path``."""
+    files, folder = _file(spark, f"{path}/_merges")
+    for status in files.listStatus(folder) if files.exists(folder) else []:
+        copy = status.getPath().toString()
+        applied = _file(spark, f"{copy}/{APPLIED}")[1]
+        if files.exists(_file(spark, f"{copy}/{READY}")[1]) and not files.exists(applied):
+            overwrite_partitions(read_table(spark, copy, schema, fmt), path, partition_by, fmt)
+            files.createNewFile(applied)
+
+
+def _matching(df: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose ``columns`` occur in ``other``; NULL matches NULL."""
+    right = other.select(*[F.col(c).alias(f"_right_{c}") for c in columns])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_right_{c}")) for c in columns])
+    return df.join(right, same, "left_semi")
+
+
 def merged_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Stored rows whose key is absent from ``batch``, plus every batch row.
 
     A key that occurs several times on either side is replaced as a whole by
     the batch's rows for it; nothing else is deleted.
     """
-    batch_keys = batch.select(*keys).distinct()
-    kept = stored.join(batch_keys, list(keys), "left_anti")
+    kept = stored.join(batch.select(*keys).distinct(), list(keys), "left_anti")
     return kept.unionByName(batch.select(*stored.columns))
 
 
@@ -89,16 +146,42 @@ def upsert(
     partition column is part of the key. Merging the same batch twice leaves
     the table as after the first merge. An empty batch changes nothing.
     """
+    batch = batch.select(*column_names(schema))
+    if not table_exists(spark, path, schema, fmt):
+        _check_keys(keys, partition_by)
+        overwrite_partitions(batch, path, partition_by, fmt)
+        return
+    with _stored_copy(spark, batch, path, fmt) as rows:  # the batch is read several times, but computed once
+        upsert_stored(spark, rows, path, schema, keys, partition_by, fmt)
+
+
+def _check_keys(keys: Sequence[str], partition_by: Sequence[str]) -> None:
     if not set(partition_by) <= set(keys):
         raise ValueError("every partition column must be part of the merge key")
-    batch = batch.select(*column_names(schema))
+
+
+def upsert_stored(
+    spark: SparkSession,
+    batch: DataFrame,
+    path: str,
+    schema: str,
+    keys: Sequence[str],
+    partition_by: Sequence[str],
+    fmt: str = "parquet",
+) -> None:
+    """:func:`upsert` for a ``batch`` that is read from storage already."""
+    _check_keys(keys, partition_by)
     if not table_exists(spark, path, schema, fmt):
         overwrite_partitions(batch, path, partition_by, fmt)
         return
-    stored = read_table(spark, path, schema, fmt)
-    touched = batch.select(*partition_by).distinct()
-    stored_touched = stored.join(touched, list(partition_by), "left_semi")
-    overwrite_partitions(merged_rows(stored_touched, batch, keys), path, partition_by, fmt)
+    finish_stopped_merge(spark, path, schema, partition_by, fmt)
+    touched = _matching(read_table(spark, path, schema, fmt), batch.select(*partition_by).distinct(), partition_by)
+    _replace_partitions_safely(spark, merged_rows(touched, batch, keys), path, partition_by, fmt)
+
+
+def present_rows(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows of a stored table without those that only mark an emptied partition."""
+    return df.where(reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in df.columns if c not in partition_by]))
 
 
 def delete_insert(
@@ -112,10 +195,27 @@ def delete_insert(
 ) -> None:
     """Delete every stored row whose ``filter_col`` value occurs in ``batch``, then add the batch.
 
-    With ``filter_col`` as the partition column both steps are one dynamic
-    overwrite of the batch's partitions: readers see the old rows or the new
-    ones, never a table without either. An empty batch changes nothing.
+    Both steps are one overwrite of the partitions that lose or gain rows. Spark moves the new
+    files of a partition into place after it removed the old ones, so a reader at that moment can
+    miss a partition, but never sees old and new rows together. A partition that loses all its rows
+    keeps one row with its partition columns alone; :func:`present_rows` leaves such rows out.
+    NULL equals nothing: stored rows with NULL in ``filter_col`` stay. An empty batch changes nothing.
     """
-    if list(partition_by) != [filter_col]:
-        raise ValueError("delete_insert needs the filter column to be the only partition column")
-    overwrite_partitions(batch.select(*column_names(schema)), path, partition_by, fmt)
+    batch = batch.select(*column_names(schema))
+    if not table_exists(spark, path, schema, fmt):
+        overwrite_partitions(batch, path, partition_by, fmt)
+        return
+    finish_stopped_merge(spark, path, schema, partition_by, fmt)
+    with _stored_copy(spark, batch, path, fmt) as rows:
+        stored = present_rows(read_table(spark, path, schema, fmt), partition_by)
+        values = rows.select(filter_col).distinct()
+        losing = stored.join(values, filter_col, "left_semi").select(*partition_by)
+        touched = losing.unionByName(rows.select(*partition_by)).distinct()
+        kept = _matching(stored, touched, partition_by).join(values, filter_col, "left_anti").select(*stored.columns)
+        result = kept.unionByName(rows)
+        filled = result.select(*[F.col(c).alias(f"_filled_{c}") for c in partition_by]).distinct()
+        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_filled_{c}")) for c in partition_by])
+        emptied = touched.join(filled, same, "left_anti")
+        _replace_partitions_safely(
+            spark, result.unionByName(emptied, allowMissingColumns=True), path, partition_by, fmt
+        )

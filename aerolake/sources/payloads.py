@@ -17,7 +17,7 @@ from aerolake.functions import pair_text
 from aerolake.schemas import BRONZE_SCHEMAS, FEED_VARIABLES, HOURLY_FEEDS, STATION_FEED, column_names
 
 # Reasons a payload cannot be landed, in the order they are checked.
-REASONS = ["http_status", "no_body", "bad_json", "missing_field", "length_mismatch"]
+REASONS = ["no_response", "http_status", "no_body", "bad_json", "missing_field", "length_mismatch"]
 
 _NUMERIC_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
@@ -74,7 +74,8 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     df = payloads.withColumn("_v", v)
     fields_ok, lengths_ok = _fields_and_lengths(F.col("_v"), F.col("feed"))
     reason = (
-        F.when(F.col("http_status") != 200, "http_status")
+        F.when(F.col("http_status").isNull(), "no_response")
+        .when(F.col("http_status") != 200, "http_status")
         .when(F.col("body").isNull() | (F.length("body") == 0), "no_body")
         .when(F.col("_v").isNull(), "bad_json")
         .when(~fields_ok, "missing_field")
@@ -170,6 +171,64 @@ def hourly_rows(classified: DataFrame, feed: str, keep: list[str] | None = None)
     )
 
 
+def _members(path: str) -> Column:
+    return F.try_variant_get("_v", path, "map<string, variant>")
+
+
+def classify_measurements(payloads: DataFrame) -> DataFrame:
+    """Like :func:`classify_payloads` for hourly payloads with any variables.
+
+    The hourly object needs a ``time`` array of texts; every other member must be an array
+    of numbers and nulls of the same length.
+    """
+    hourly = payloads.where(F.col("feed").isin(HOURLY_FEEDS))
+    df = hourly.withColumn("_v", F.try_parse_json("body")).withColumn("_hourly", _members("$.hourly"))
+    times = F.try_variant_get("_v", "$.hourly.time", "array<variant>")
+    others = F.map_values(F.map_filter("_hourly", lambda name, _: name != "time"))
+    numbers = _NUMERIC_KINDS.replace("^(", "^ARRAY<(VOID|").replace(")$", ")>$")
+    texts_ok = F.forall(times, lambda t: F.coalesce(F.schema_of_variant(t) == "STRING", F.lit(False)))
+    arrays_ok = F.forall(others, lambda v: F.coalesce(F.schema_of_variant(v).rlike(numbers), F.lit(False)))
+    lengths_ok = F.forall(others, lambda v: F.size(F.try_variant_get(v, "$", "array<variant>")) == F.size(times))
+    reason = (
+        F.when(F.col("http_status").isNull(), "no_response")
+        .when(F.col("http_status") != 200, "http_status")
+        .when(F.col("body").isNull() | (F.length("body") == 0), "no_body")
+        .when(F.col("_v").isNull(), "bad_json")
+        .when(~F.coalesce(texts_ok & arrays_ok, F.lit(False)), "missing_field")
+        .when(~lengths_ok, "length_mismatch")
+    )
+    return df.withColumn("reason", reason)
+
+
+def measurement_rows(classified: DataFrame, variables: list[str] | None = None) -> DataFrame:
+    """One row per payload, hourly variable and hour; ``variables`` keeps those names only."""
+    wanted = F.lit(True) if variables is None else F.col("variable").isin(variables)
+    series = (
+        classified.where(F.col("reason").isNull())
+        .withColumn("_times", F.variant_get("_v", "$.hourly.time", "array<string>"))
+        .withColumn("_units", _members("$.hourly_units"))
+        .select("payload_id", "feed", "city", "run_date", "_times", "_units", F.explode("_hourly").alias("variable", "_values"))
+        .where((F.col("variable") != "time") & wanted)
+    )
+    unit = F.try_element_at("_units", F.col("variable"))
+    hours = series.select(
+        "*",
+        F.when(F.schema_of_variant(unit) == "STRING", F.try_variant_get(unit, "$", "string")).alias("unit"),
+        F.posexplode(F.arrays_zip("_times", F.variant_get("_values", "$", "array<double>").alias("_numbers"))).alias("position", "_hour"),
+    )
+    return hours.select(
+        "payload_id",
+        "variable",
+        "position",
+        "feed",
+        "city",
+        F.col("run_date").alias("date_retrieved"),
+        F.col("_hour._times").alias("time"),
+        F.col("_hour._numbers").alias("value"),
+        "unit",
+    )
+
+
 def item_count() -> Column:
     """Hours or stations that a classified payload lists."""
     hours = F.size(F.try_variant_get("_v", "$.hourly.time", "array<variant>"))

@@ -1,11 +1,17 @@
 """Partition overwrite, upsert, delete-insert and append, checked by content."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
+from aerolake.plans import storage
 from aerolake.session import new_store
-from aerolake.sinks.tables import create_or_append, delete_insert, overwrite_partitions, upsert
+from aerolake.sinks import tables
+from aerolake.sinks.tables import create_or_append, delete_insert, overwrite_partitions, present_rows, upsert
 from aerolake.sources.tables import read_table, table_exists
+from tests.conftest import sf_dir
+from tests.helpers import duckdb_rows
 
 SCHEMA = "k int, v string, p string"
 
@@ -67,3 +73,52 @@ def test_create_or_append_keeps_repeats(spark, path):
     create_or_append(df, path, ["p"])
     assert read_table(spark, path, SCHEMA).count() == 4
     assert read_table(spark, path, SCHEMA).where(F.col("p") == "A").count() == 4
+
+
+def test_merge_stopped_while_replacing_partitions_loses_nothing(spark, path, monkeypatch):
+    upsert(spark, spark.createDataFrame([(1, "x", "A"), (2, "y", "B")], SCHEMA), path, SCHEMA, ["k", "p"], ["p"])
+
+    def stop(df, where, *rest):
+        """Stands for a job that dies after Spark removed the old partition."""
+        shutil.rmtree(f"{path}/p=A")
+        raise RuntimeError("stopped")
+
+    batch = spark.createDataFrame([(3, "z", "A")], SCHEMA)
+    with monkeypatch.context() as m:
+        m.setattr(tables, "overwrite_partitions", stop)
+        with pytest.raises(RuntimeError):
+            upsert(spark, batch, path, SCHEMA, ["k", "p"], ["p"])
+    assert rows(read_table(spark, path, SCHEMA)) == [(2, "y", "B")]
+    for _ in range(2):
+        upsert(spark, batch, path, SCHEMA, ["k", "p"], ["p"])
+        assert rows(read_table(spark, path, SCHEMA)) == [(1, "x", "A"), (2, "y", "B"), (3, "z", "A")]
+
+
+def test_delete_insert_on_any_column(spark, path):
+    stored = [(1, "x", "A"), (2, "y", "A"), (3, "x", "B"), (4, None, "C"), (5, "y", None)]
+    overwrite_partitions(spark.createDataFrame(stored, SCHEMA), path, ["p"])
+    batch = spark.createDataFrame([(9, "x", "D"), (8, "x", None)], SCHEMA)
+    for _ in range(2):
+        delete_insert(spark, batch, path, SCHEMA, "v", ["p"])
+        got = set(rows(present_rows(read_table(spark, path, SCHEMA), ["p"]).na.fill("-")))
+        assert got == {(2, "y", "A"), (4, "-", "C"), (5, "y", "-"), (8, "x", "-"), (9, "x", "D")}
+    delete_insert(spark, batch.limit(0), path, SCHEMA, "v", ["p"])
+    assert present_rows(read_table(spark, path, SCHEMA), ["p"]).count() == 5
+
+
+def test_bulletins_use_the_newest_fetches(spark):
+    d = sf_dir("sf0.001")
+    got = storage.publish_city_bulletins(spark, d).collect()
+    newest = duckdb_rows("SELECT lower(trim(city)), max(fetched_at) FROM forecast_hourly GROUP BY 1", "sf0.001")
+    assert {(r.city, r.issued_at) for r in got} <= set(newest) and got
+    temperatures = duckdb_rows(
+        """WITH f AS (SELECT DISTINCT * REPLACE (lower(trim(city)) AS city) FROM forecast_hourly),
+        newest AS (SELECT * FROM f QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY city))
+        SELECT city, CAST(time[:10] AS date), min(temperature_2m), max(temperature_2m) FROM newest GROUP BY 1, 2""",
+        "sf0.001",
+    )
+    days = {(r.city, x.date, x.temp_min, x.temp_max) for r in got for x in r.days}
+    assert days and days <= set(temperatures)
+    for r in got:
+        best = [x for x in r.days if x.outdoor_score is not None]
+        assert r.best_date == (min(best, key=lambda x: (-x.outdoor_score, x.date)).date if best else None)
