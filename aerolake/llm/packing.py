@@ -8,8 +8,8 @@ whole well-filled bins of one parent into a copy of the other, takes out the bin
 that hold any of the same pieces, and best-fits the pieces this displaces. Between
 epochs each island gets the best packing of its neighbour.
 
-The emptiest bins of all blocks are then opened and their pieces packed again in
-fewer blocks, until one block is left. No task holds more than a block.
+The emptiest bins of all blocks are then opened and their pieces packed again in at
+most half as many blocks, until one block is left. No task holds more than a block.
 """
 
 from __future__ import annotations
@@ -165,16 +165,15 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     placed = []
     open_pieces = pieces.where(F.col("size") < capacity).select("row", F.col("size").cast("int").alias("size"))
-    count = open_pieces.count()
-    level = 0
-    while count:
-        n_blocks = -(-count // BLOCK_PIECES)
+    level, n_blocks = 0, -(-open_pieces.count() // BLOCK_PIECES)
+    while n_blocks:
         result = _pack_blocks(open_pieces, n_blocks, capacity, level).checkpoint()
         placed.append(result if n_blocks == 1 else result.where(~F.col("open")))
         if n_blocks == 1:
             break
         open_pieces, level = result.where("open").select("row", "size"), level + 1
-        count = open_pieces.count()
+        # Where a block fits into one bin, that bin stays open, so fewer pieces alone would not bring fewer blocks.
+        n_blocks = min(-(-open_pieces.count() // BLOCK_PIECES), -(-n_blocks // 2))
     # Numbers are even for packed sequences and odd for those that one piece fills.
     full = pieces.where(F.col("size") >= capacity).select("row", (2 * F.col("row") + 1).alias("sequence_id"), F.lit(0).cast("bigint").alias("offset"))
     number = 2 * ((F.col("level").cast("bigint") * (1 << 40) + F.col("block")) * BLOCK_PIECES * 4 + F.col("bin"))

@@ -78,6 +78,21 @@ def test_packing_places_every_piece_once(spark):
     assert {len(r.ids) // 4 == r.length for r in whole} == {True}
 
 
+def test_packing_many_empty_documents_ends(spark, monkeypatch):
+    levels, pack_blocks = [], packing._pack_blocks
+
+    def counted(*args):
+        levels.append(args)
+        assert len(levels) <= 5
+        return pack_blocks(*args)
+
+    monkeypatch.setattr(packing, "_pack_blocks", counted)
+    pieces = packing.cut_documents(docs(spark, [(i, None if i % 2 else "", "a") for i in range(5_000)]), tokenizer_file(), 1, 4096)
+    packed = packing.pack_pieces(pieces, 4096).collect()
+    assert sorted(r.doc_id for r in packed) == list(range(5_000))
+    assert len({(r.sequence_id, r.offset) for r in packed}) == 5_000 and len({r.sequence_id for r in packed}) == 2
+
+
 def test_genetic_steps_keep_all_pieces():
     rng = random.Random(5)
     sizes = [rng.randint(20, 60) for _ in range(80)]
