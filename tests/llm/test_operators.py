@@ -228,6 +228,16 @@ def test_page_text(spark):
     assert set(found) == {1, 2, 3, 4, 5, 6}
 
 
+def test_layout_names_keep_the_article():
+    article = "<article><p>Long main text</p><div class='comments'>No</div></article>"
+    text = lambda html: html_text.main_text(html_text.text_lines(html), None)
+    for name in ("has-sidebar", "no-sidebar", "content-with-sidebar", "sidebar"):
+        assert text(f"<html class='{name}'><body class='{name}'><div id='{name}'>{article}</div></body></html>") == "Long main text"
+    assert text("<body class='no-sidebar'><div class='with-menu'>Main</div><div class='wide Sidebar'>No</div></body>") == "Main"
+    comments = "<div id='comments'><article>Nice</article></div>"
+    assert text(f"{article}{comments}") == text(f"<p>Long main text</p>{comments}") == "Long main text"
+
+
 def test_common_lines_are_longest():
     rng = random.Random(9)
     for _ in range(200):
