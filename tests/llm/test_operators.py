@@ -228,6 +228,23 @@ def test_page_text(spark):
     assert set(found) == {1, 2, 3, 4, 5, 6}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = lambda *own: "<div>Welcome to this host</div>" + "".join(f"<p>{x}</p>" for x in own) + "<div>Imprint</div>"
+    story = ["A long line of the story, number %d, that is told here." % k for k in range(8)]
+    pages = [(i, f"http://copies/a?x={i}", page(*story)) for i in range(5)]
+    pages += [(10 + i, f"http://near/a?x={i}", page(*story, f"Seen {i} times")) for i in range(5)]
+    pages += [(20 + i, f"http://mixed/a?x={i}", page(*story)) for i in range(3)] + [(23, "http://mixed/b", page("Another text of about the same length")), (24, "http://mixed/c", page(*story))]
+    pages += [(30, "http://part/a?page=1", page(*story[:4])), (31, "http://part/a?page=all", page(*story)), (32, "http://part/b", page("Another text of about the same length"))]
+    pages += [(40 + i, f"http://parts/a?page={i}", page(*story[2 * i : 2 * i + 2])) for i in range(4)] + [(44, "http://parts/a?page=all", page(*story))]
+    found = {r.page_id: r.text.split("\n\n") for r in html_text.extract(spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1)).collect()}
+    assert len(found) == len(pages)
+    assert all(found[i] == ["Welcome to this host", *story, "Imprint"] for i in range(5))
+    assert all(found[10 + i] == ["Welcome to this host", *story, f"Seen {i} times", "Imprint"] for i in range(5))
+    assert all(found[i] == story for i in (20, 21, 22, 24)) and found[23] == found[32] == ["Another text of about the same length"]
+    assert found[30] == story[:4] and found[31] == found[44] == story
+    assert all(found[40 + i] == story[2 * i : 2 * i + 2] for i in range(4))
+
+
 def test_layout_names_keep_the_article():
     article = "<article><p>Long main text</p><div class='comments'>No</div></article>"
     text = lambda html: html_text.main_text(html_text.text_lines(html), None)
