@@ -4,8 +4,10 @@ Three patterns find assignments of passwords and keys, cloud access keys and lon
 hexadecimal strings. Two Markov models of characters, one of random strings and one of
 ordinary identifiers, then judge every other long unbroken string: it counts as a secret
 if the first model makes it likelier by more than a set log-likelihood ratio. Both are
-trained from labelled samples, which ``scan`` takes from the texts themselves. All work on
-rows runs in Spark's own functions.
+trained from labelled samples, which ``scan`` takes from the texts themselves. A string is a sample
+of ordinary identifiers only if it is made of words that the texts also use by themselves, so
+keys that no format matches don't teach the model that they are ordinary. All work on rows
+runs in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -19,6 +21,18 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{24,}"  # a run of these characters is taken whole, so a shorter one can't match
 UNBROKEN = r"[A-Za-z0-9+/_=-]{20,}"
+WORD = r"(?<![A-Za-z0-9+/_=-])[A-Za-z]{4,19}(?![A-Za-z0-9+/_=-])"  # stands by itself, not in a longer string
+PART = r"[A-Z]?[a-z]{3,}|[A-Z]{4,}"
+# Ordinary strings to start from, so that texts with hardly any, such as logs, have something to tell keys from.
+NAMES = (
+    "get_user_account_by_name find_all_open_orders_for_customer default_connection_timeout_seconds max_number_of_retries_per_request "
+    "AbstractRequestHandlerFactory IllegalArgumentException readConfigurationFromFile updateShippingAddressForOrder isFeatureEnabledByDefault "
+    "MAXIMUM_CONNECTION_COUNT DEFAULT_CHARACTER_ENCODING /usr/share/locale/en/messages src/main/java/org/example/service/common "
+    "images/2019/03/summer-holiday-photo-1024x768 articles/2021/11/how-to-write-better-letters state-of-the-art-technology "
+    "application/x-www-form-urlencoded internationalization misunderstandings/clarifications test_parser_with_empty_input_2 "
+    "content-security-policy-report-only once-in-a-lifetime-opportunity library/python/site-packages/numbers version-10-release-notes "
+    "----------------------------- ============================= _____________________________ 2020-01-31-23-59-59-000000"
+).split()
 KINDS = ("assign", "access", "hex", "random")
 
 # The models see classes of characters: each lower-case letter, any capital, any digit, any sign.
@@ -56,6 +70,23 @@ def train(samples: DataFrame) -> list[float]:
     return [log_rate(True, a, b) - log_rate(False, a, b) for a in range(n) for b in range(n)]
 
 
+def ordinary(strings: DataFrame, docs: DataFrame) -> DataFrame:
+    """``NAMES`` and the distinct ``strings`` (value) that are known to be ordinary: ``value``.
+
+    The latter have no letters at all, or at least half of their letters and digits belong to words
+    of four letters or more that stand by themselves in the texts of ``docs``.
+    """
+    found = lambda text, pattern: F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.lower))
+    words = docs.select(F.explode(found(F.col("text"), WORD)).alias("word")).distinct()
+    values = strings.select("value").distinct()
+    parts = F.regexp_extract_all("value", F.lit(PART), F.lit(0))
+    each = values.select("value", F.explode(parts).alias("part")).where(F.length("part") >= 4)
+    known = each.join(words, F.lower("part") == F.col("word")).groupBy("value").agg(F.sum(F.length("part")).alias("known"))
+    worded = known.where(2 * F.col("known") >= F.length(F.regexp_replace("value", "[^A-Za-z0-9]", ""))).select("value")
+    names = docs.sparkSession.range(1).select(F.explode(F.lit(NAMES)).alias("value"))
+    return names.unionByName(worded).unionByName(values.where(~F.col("value").rlike("[A-Za-z]")))
+
+
 def likelihood_ratio(text: Column, model: list[float]) -> Column:
     """Log of how much likelier the model of random strings makes ``text``."""
     table = F.lit(model)
@@ -98,15 +129,16 @@ def scan(docs: DataFrame) -> DataFrame:
 
     ``kind`` numbers ``KINDS``. Known formats are always reported. A random string is reported
     where no known format overlaps it. The models learn random strings from what the known
-    formats found, and ordinary identifiers from all other unbroken strings. A null text counts
-    as empty, and rows that share a doc_id are scanned each for itself.
+    formats found, and ordinary identifiers from the other unbroken strings that ``ordinary``
+    gives. A null text counts as empty, and rows that share a doc_id are scanned each for itself.
     """
     by_row = findings(docs).groupBy("row", "doc_id").agg(F.collect_list(F.when(F.col("kind").isNotNull(), F.struct(*SPAN))).alias("all"))
     known = F.filter("all", lambda s: s["kind"] < 3)
     overlaps = lambda s: F.exists(known, lambda k: (k["start"] < s["stop"]) & (s["start"] < k["stop"]))
     parted = by_row.select("doc_id", known.alias("known"), F.filter("all", lambda s: (s["kind"] == 3) & ~overlaps(s)).alias("others")).checkpoint()
-    labelled = lambda column, is_random: parted.select(F.explode(column).alias("s")).select("s.value", F.lit(is_random).alias("is_random"))
-    model = train(labelled("known", True).unionByName(labelled("others", False)))
+    values = lambda column: parted.select(F.explode(column).alias("s")).select("s.value")
+    labelled = lambda samples, is_random: samples.withColumn("is_random", F.lit(is_random))
+    model = train(labelled(values("known"), True).unionByName(labelled(ordinary(values("others"), docs), False)))
     random = F.filter("others", lambda s: likelihood_ratio(s["value"], model) >= LEAST_RATIO)
     return parted.select("doc_id", F.sort_array(F.concat("known", random)).alias("spans"))
 

@@ -218,6 +218,20 @@ def test_known_secrets_and_random_strings(spark):
     assert found[50] == [(5, "random", 45)] and found[51] == found[52] == found[53] == []
 
 
+def test_random_strings_found_where_most_strings_are_random(spark):
+    # Made-up keys.
+    rng = random.Random(11)
+    made = lambda: "".join(rng.choices("0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", k=40))
+    words = "server connection settings loaded before request handler started with default timeout value from local cache".split()
+    names = ["_".join(rng.sample(words, 4)) for _ in range(40)] + ["".join(w.title() for w in rng.sample(words, 5)) for _ in range(40)]
+    names += ["-" * 30, "2024-01-01-10-30-00-000"]
+    rows = [(i, f"{' '.join(words)} {name}", "a") for i, name in enumerate(names)]
+    rows += [(100 + i, f"token={made()}", "a") for i in range(30)] + [(1000 + i, f"key {made()} used", "a") for i in range(2_000)]
+    kinds = {r.doc_id: [secrets.KINDS[s.kind] for s in r.spans] for r in secrets.scan(docs(spark, rows)).collect()}
+    assert all(kinds[i] == [] for i in range(len(names)))
+    assert sum(kinds[1000 + i] == ["random"] for i in range(2_000)) >= 1_980
+
+
 def test_page_text(spark):
     article = "<nav>Menu</nav><article><h1>A &amp; B</h1><p>One\n two<br>three<p>Four<div class='comments'>No</div><script>'</p>'</script></article><footer>Foot</footer>"
     template = "<div>Welcome</div><p>{}</p><div>Imprint</div>"
