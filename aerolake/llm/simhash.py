@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 
 from aerolake.llm.tokens import slices
 from aerolake.operators.graph import connected_components
+from aerolake.session import new_store
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
 PIVOTS_PER_GROUP = 8
 SHINGLES_AT_ONCE = 200_000
+ROW = "aerolake_row"  # column of row numbers, which tell rows apart that share a doc_id
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -48,17 +50,27 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(votes * 2 > n, bitorder="little").view("<u8")[0])
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row in ``ROW``. Only once they are stored do the numbers stay the same."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def _ids(docs: DataFrame) -> list[str]:
+    return ["doc_id", *(c for c in docs.columns if c == ROW)]
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fingerprint`` (as a signed bigint) of every row of ``docs``; a null text counts as empty."""
+    """``doc_id, fingerprint`` (as a signed bigint) of every row of ``docs``, and its ``ROW`` if it has one; a null text counts as empty."""
+    ids = _ids(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "text"):
                 found = np.array([fingerprint(t, shingle_words) for t in batch["text"].to_pylist()], dtype=np.uint64)
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found.view(np.int64))], names=["doc_id", "fingerprint"])
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in ids), pa.array(found.view(np.int64))], names=[*ids, "fingerprint"])
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return texts.mapInArrow(run, "doc_id bigint, fingerprint bigint")
+    texts = docs.select(*[F.col(c).cast("bigint").alias(c) for c in ids], F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    return texts.mapInArrow(run, ", ".join(f"{c} bigint" for c in [*ids, "fingerprint"]))
 
 
 def pivot_groups(max_bits: int, per_group: int = PIVOTS_PER_GROUP) -> list[tuple[int, list[int]]]:
@@ -103,7 +115,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     for its smallest doc_id. Documents with the same fingerprint are one node of that
     graph, so thousands of copies cost no more than one. Texts without words have the
     fingerprint zero and are linked like any other. Rows with a null doc_id take part
-    but never name a group, unless it has no other row.
+    but never name a group, unless it has no other row. A column ``ROW`` is passed on.
     """
     marks = fingerprints(docs, shingle_words).checkpoint()
     linked = connected_components(near_pairs(marks, max_bits), "a", "b")
@@ -111,14 +123,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     named = first.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     names = named.groupBy("component").agg(F.min("first").alias("component_id"))
     by_mark = named.join(names, "component").select("fingerprint", "component_id")
-    return marks.join(by_mark, "fingerprint").select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+    return marks.join(by_mark, "fingerprint").select(*_ids(docs), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row of each group of ``near_duplicates``, with all its columns: that with the smallest doc_id.
 
-    Rows without a doc_id stay, and so do all rows that share the doc_id that stays.
+    Rows without a doc_id stay, and so do all rows of the group that share the doc_id that stays.
+    Other groups may have the same doc_ids. Rows are told apart by their stored number in ``ROW``,
+    which the result leaves out; ``docs`` without that column are numbered and stored first.
     """
+    if ROW not in docs.columns:
+        path = new_store(docs.sparkSession, "numbered")
+        numbered(docs).write.option("compression", "zstd").parquet(path)
+        docs = docs.sparkSession.read.parquet(path)
     groups = near_duplicates(docs, shingle_words, max_bits)
-    gone = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("gone"))
-    return docs.join(gone, F.col("doc_id") == F.col("gone"), "left_anti")
+    gone = groups.where(F.col("doc_id") != F.col("component_id")).select(ROW)
+    return docs.join(gone, ROW, "left_anti").drop(ROW)

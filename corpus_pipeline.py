@@ -22,8 +22,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of all with the same text."""
-    return exact_dedup.without_exact_duplicates(docs)
+    """One document of all with the same text, with a row number for the next stage, which is stored with it."""
+    return simhash.numbered(exact_dedup.without_exact_duplicates(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -142,6 +142,15 @@ def test_simhash_groups(spark):
     assert len({r.component_id for r in found if r.fingerprint == "0" * 16}) == 1
 
 
+def test_near_copies_go_by_row(spark):
+    one, other = "one text of a few words that is told here", "quite another story from a second source"
+    rows = docs(spark, [(3, one, "a"), (5, one, "b"), (5, other, "a"), (9, other, "b")])
+    for given in (rows, simhash.numbered(rows).checkpoint()):
+        kept = simhash.without_near_duplicates(given)
+        assert kept.columns == rows.columns
+        assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(3, one), (5, other)]
+
+
 def test_near_pairs_equal_brute_force(spark):
     rng = random.Random(2)
     marks = [rng.getrandbits(64) for _ in range(200)]
