@@ -209,6 +209,7 @@ def location_clusters(cities: DataFrame, k: int = 5, seed: int = 7, max_iter: in
     Points are mapped to 3-D unit vectors, so clusters are not distorted near
     the poles or split at ±180°. Returns each city's cluster, the cluster
     centre as latitude and longitude, and the great-circle distance to it.
+    Clusters still moving after ``max_iter`` steps get twice as many, until they settle.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -219,7 +220,11 @@ def location_clusters(cities: DataFrame, k: int = 5, seed: int = 7, max_iter: in
         (F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z"),
     )
     feats = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(xyz)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(feats)
+    fit = lambda steps: KMeans(k=k, seed=seed, maxIter=steps, featuresCol="features", predictionCol="cluster").fit(feats)
+    model = fit(max_iter)
+    while model.summary.numIter >= max_iter:  # the same seed takes the same steps again and goes on
+        max_iter = max(1, 2 * max_iter)
+        model = fit(max_iter)
     assigned = model.transform(feats)
     centres = model.clusterCenters()
     rows = []

@@ -1,5 +1,7 @@
 """Spatial jobs against brute-force searches over every pair."""
 
+import random
+
 import pytest
 
 from aerolake.operators import spatial as ops
@@ -67,3 +69,11 @@ def test_connected_regions_match_union_find(spark):
         groups.setdefault(find(p[0]), []).append(p[0])
     expected = {m: (min(g), len(g)) for g in groups.values() for m in g}
     assert got == expected
+
+
+def test_location_clusters_settle(spark):
+    rng = random.Random(5)
+    points = [(f"c{i}", rng.uniform(-60, 60), rng.uniform(-180, 180)) for i in range(400)]
+    cities = spark.createDataFrame(points, "city string, latitude double, longitude double").coalesce(1).checkpoint()
+    centres = lambda steps: {r.city: (round(r.center_latitude, 6), round(r.center_longitude, 6)) for r in ops.location_clusters(cities, 5, max_iter=steps).collect()}
+    assert centres(1) == centres(200)
