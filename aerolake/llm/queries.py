@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.llm import chat, embedding_dedup, exact_dedup, html_text, mixing, packing, secrets, simhash, token_file, toxicity
+from aerolake.llm import chat, collocations, divergence, embedding_dedup, exact_dedup, html_text, mixing, packing, quality, secrets, simhash, token_file, toxicity
 from aerolake.llm.tokens import tokenizer_file
 from aerolake.session import new_store
 from aerolake.sources.tables import read_input
@@ -101,3 +101,29 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each embedding's near-duplicates and say which one of a group stays."""
     found = embedding_dedup.near_duplicates(read_input(spark, data_dir, "embeddings"))
     return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each one apart."""
+    return divergence.audit(read_input(spark, data_dir, "documents"))
+
+
+QUALITY_CUTOFF = 0.3
+
+
+def held_out_quality(doc_id: str) -> Column:
+    """Documents whose quality labels no model may learn from: a fifth, by a checksum of doc_id."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for quality with a model trained on the labels that aren't held out."""
+    docs = read_input(spark, data_dir, "documents")
+    model = quality.train(docs, read_input(spark, data_dir, "labels").where(~held_out_quality("doc_id")))
+    scored = quality.score(docs, model)
+    return scored.select("doc_id", F.coalesce(held_out_quality("doc_id"), F.lit(False)).alias("held_out"), "score", (F.col("score") >= QUALITY_CUTOFF).cast("int").alias("predicted"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of two or three words that occur together most tellingly in each language."""
+    return collocations.collocations(read_input(spark, data_dir, "documents"))
