@@ -164,7 +164,7 @@ def train(docs: DataFrame, labels: DataFrame) -> FactorisationMachine:
                 words, values = (pa.ListArray.from_arrays(at, pa.array(a)) for a in (x.word.astype(np.int32), x.value))
                 yield pa.RecordBatch.from_arrays([batch["id"], batch["label"], words, values, pa.array(list(x.statistics))], names=["id", "label", "words", "values", "statistics"])
 
-    labelled = _inputs(docs.join(sample, F.col("doc_id") == F.col("id")), "id", "label")
+    labelled = _inputs(docs, "doc_id").join(sample, F.col("doc_id") == F.col("id")).drop("doc_id")
     rows = labelled.mapInArrow(run, "id bigint, label int, words array<int>, values array<double>, statistics array<double>").collect()
     if not rows:
         none = np.zeros(len(KINDS) + 4 + len(METADATA))
