@@ -29,6 +29,7 @@ from aerolake.session import new_store
 
 BLOCK_PIECES = 4096
 OPENED_SHARE = 64  # one in so many bins of a block, the emptiest, is packed again
+ROW_GROUP_BYTES = 16 << 20  # pieces with ids are large, and a writer or reader holds a row group
 ISLANDS, POPULATION, GENERATIONS, EPOCHS = 4, 6, 30, 2
 
 Bins = list[list[int]]
@@ -208,6 +209,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: i
                     [batch["doc_id"].take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), blob.cast(pa.binary())],
                     names=["doc_id", "piece", "start", "length", "ids"],
                 )
+        encoder.forget()  # what follows needs the memory for its exchanges
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
@@ -221,7 +223,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     spark = pieces.sparkSession
     path = new_store(spark, "pieces")
-    pieces.drop("row").withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    pieces.drop("row").withColumn("row", F.monotonically_increasing_id()).write.options(**{"compression": "zstd", "parquet.block.size": ROW_GROUP_BYTES}).parquet(path)
     stored = spark.read.parquet(path)
     places = pack(stored.select("row", F.col("length").alias("size")), capacity)
     return stored.join(places, "row").drop("row")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import string
+import unicodedata
 from array import array
 from functools import lru_cache
 
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CACHED_WORDS = 500_000  # bound on a worker's memory, not on what is encoded
+CACHED_BYTES = 5_000_000  # of the encoder's words and their ids, without what Python adds to each
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
@@ -32,6 +34,11 @@ def _is_plain(word: str) -> bool:
     return word.isalpha() and max(word) < "\u0130"
 
 
+def _ends_in_letter(stem: str) -> bool:
+    """Whether a word still ends in a letter, not in a mark of its own, once the tokenizer has composed and lowered it."""
+    return stem[-1:].isalpha() and (stem[-1] < "\u0130" or unicodedata.normalize("NFC", stem[-1].lower())[-1].isalpha())
+
+
 class TextEncoder:
     """Encodes Arrow string arrays with a tokenizer file of the ``tokenizers`` library.
 
@@ -47,6 +54,7 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.words: dict[str, bytes] = {}
+        self.cached_bytes = 0
         mark = self._ids("\0")
         self.mark = mark[0] if len(mark) == 1 else None
         probe = ["Ab", "c,", "it's", "9", ".x", "<|", "é"]
@@ -66,8 +74,13 @@ class TextEncoder:
     def _learn(self, words: list[str]) -> None:
         """Encode words not seen before, those that aren't plain in one call with a NUL word between them."""
         if self.plain:
-            self.words.update((w, array("I", self._plain_ids(w)).tobytes()) for w in words if _is_plain(w))
-            words = [w for w in words if not _is_plain(w)]
+            other = []
+            for w in words:
+                if _is_plain(w):
+                    self.words[w] = array("I", self._plain_ids(w)).tobytes()
+                else:
+                    other.append(w)
+            words = other
         if self.mark is not None:
             ids = np.asarray(self.tokenizer.encode_batch_fast([" \0 ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
             cuts = np.flatnonzero(ids == self.mark)
@@ -80,12 +93,17 @@ class TextEncoder:
     def _learn_new(self, words: list[str]) -> None:
         # A run of punctuation that ends a word is split from the letters before it.
         stems = {w: w.rstrip(ENDINGS) for w in words}
-        split = {w: s for w, s in stems.items() if s != w and s[-1:].isalpha()}
+        split = {w: s for w, s in stems.items() if s != w and _ends_in_letter(s)}
         parts = {split.get(w, w) for w in words} | {w[len(s) :] for w, s in split.items()}
         if new := [p for p in parts if p not in self.words]:
             self._learn(new)
         self.words.update((w, self.words[s] + self.words[w[len(s) :]]) for w, s in split.items())
 
+    def forget(self) -> None:
+        """Give the memory of all words back, as a worker that waits for its next task keeps it otherwise."""
+        self.words, self.cached_bytes = {}, 0
+        pa.default_memory_pool().release_unused()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts in a row (uint32), and the offset at which each text starts, plus the end."""
         texts = pc.fill_null(texts, "")
@@ -95,10 +113,11 @@ class TextEncoder:
         lists = pc.ascii_split_whitespace(texts)
         coded = lists.flatten().dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
+        if self.cached_bytes > CACHED_BYTES:
+            self.forget()
         if new := [w for w in words if w not in self.words]:
             self._learn_new(new)
+            self.cached_bytes += sum(len(w) + len(self.words[w]) for w in new)
         ids = [self.words[w] for w in words]
         flat = np.frombuffer(b"".join(ids), dtype="<u4")
         size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4

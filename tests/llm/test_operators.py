@@ -7,13 +7,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from aerolake.llm import chat, embedding_dedup, exact_dedup, html_text, mixing, packing, secrets, simhash, token_file, toxicity
-from aerolake.llm.tokens import tokenizer_file
+from aerolake.llm.tokens import text_encoder, tokenizer_file
 from aerolake.session import new_store
 
 # The columns after source have names that the operators use themselves.
@@ -38,6 +39,16 @@ def ids_of(text):
     return Tokenizer.from_file(tokenizer_file()).encode(text or "", add_special_tokens=False).ids + [1]
 
 
+def test_every_letter_before_punctuation_is_encoded_whole():
+    encoder = text_encoder(tokenizer_file())
+    for ending in (".", '!"'):
+        words = [f"ab{chr(c)}{ending}" for c in range(0x110000) if chr(c).isalpha()]
+        for k in range(0, len(words), 5_000):
+            ids, edges = encoder.encode(pa.array(words[k : k + 5_000]))
+            whole = encoder.tokenizer.encode_batch(words[k : k + 5_000], add_special_tokens=False)
+            assert [ids[a:b].tolist() for a, b in zip(edges, edges[1:])] == [e.ids for e in whole]
+
+
 def test_codes_give_every_id_directly():
     rng = np.random.default_rng(1)
     for n in (0, 1, 511, 512, 513, 5_000):
