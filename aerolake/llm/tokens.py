@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CACHED_WORDS = 500_000  # bound on a worker's memory, not on what is encoded
-CACHED_BYTES = 5_000_000  # of the encoder's words and their ids, without what Python adds to each
+CACHED_BYTES = 12_000_000  # of the encoder's words and their ids, without what Python adds to each
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
