@@ -70,7 +70,8 @@ def table_path(store: str, layer: str, table: str) -> str:
 def read_stored(spark: SparkSession, store: str, layer: str, table: str) -> DataFrame:
     """A stored table, or an empty frame with its schema when nothing was written yet."""
     rows = read_table_or_empty(spark, table_path(store, layer, table), TABLE_SCHEMAS[(layer, table)])
-    return rows.where(F.col("fetched_at").isNotNull()) if layer == "bronze" else rows  # others mark emptied partitions
+    own = "fetched_at" if layer == "bronze" else "hour" if "hour" in rows.columns else "date"
+    return rows.where(F.col(own).isNotNull())  # others mark emptied partitions
 
 
 # ---------------------------------------------------------------- bronze

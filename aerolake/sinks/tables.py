@@ -9,7 +9,7 @@ replaced, every other partition keeps its files.
 Guarantees are weaker than a transactional table format: a commit that
 replaces several partitions is not atomic across them, and only one writer
 may change a table at a time. Merges also rewrite older rows, so they store the
-merged rows beside the table first; the next merge completes one that stopped.
+merged rows beside the table first; the next write of any kind completes one that stopped.
 """
 
 from __future__ import annotations
@@ -48,6 +48,11 @@ def overwrite_partitions(
     Creates the table when missing. An empty ``df`` changes nothing. ``options`` go to the writer.
     """
     _check_columns(df, partition_by)
+    finish_stopped_merge(df.sparkSession, path, partition_by, fmt)
+    _replace(df, path, partition_by, fmt, **options)
+
+
+def _replace(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str, **options: str) -> None:
     (
         _writer(df, partition_by)
         .mode("overwrite")
@@ -62,6 +67,7 @@ def create_or_append(df: DataFrame, path: str, partition_by: Sequence[str] | Non
     partition_by = list(partition_by or [])
     if partition_by:
         _check_columns(df, partition_by)
+        finish_stopped_merge(df.sparkSession, path, partition_by, fmt)
         _writer(df, partition_by).mode("append").format(fmt).save(path)
     else:
         df.write.mode("append").format(fmt).save(path)
@@ -98,17 +104,20 @@ def _stored_copy(spark: SparkSession, df: DataFrame, path: str, fmt: str, mark_r
 def _replace_partitions_safely(spark: SparkSession, rows: DataFrame, path: str, partition_by: Sequence[str], fmt: str) -> None:
     """Overwrite partitions with ``rows``, which may come from the same partitions, so that a stop loses no row."""
     with _stored_copy(spark, rows, path, fmt, mark_ready=True) as copy:
-        overwrite_partitions(copy, path, partition_by, fmt)
+        _replace(copy, path, partition_by, fmt)
+
 
+def finish_stopped_merge(spark: SparkSession, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
+    """Repeat the last step of a merge that stopped while it replaced partitions of the table at ``path``.
 
-def finish_stopped_merge(spark: SparkSession, path: str, schema: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
-    """Repeat the last step of a merge that stopped while it replaced partitions of the table at ``path``."""
+    Every write does this first: a merge finished later would put its older rows over newer ones.
+    """
     files, folder = _file(spark, f"{path}/_merges")
     for status in files.listStatus(folder) if files.exists(folder) else []:
         copy = status.getPath().toString()
         applied = _file(spark, f"{copy}/{APPLIED}")[1]
         if files.exists(_file(spark, f"{copy}/{READY}")[1]) and not files.exists(applied):
-            overwrite_partitions(read_table(spark, copy, schema, fmt), path, partition_by, fmt)
+            _replace(spark.read.format(fmt).load(copy), path, partition_by, fmt)
             files.createNewFile(applied)
 
 
@@ -174,11 +183,46 @@ def upsert_stored(
     if not table_exists(spark, path, schema, fmt):
         overwrite_partitions(batch, path, partition_by, fmt)
         return
-    finish_stopped_merge(spark, path, schema, partition_by, fmt)
+    finish_stopped_merge(spark, path, partition_by, fmt)
     touched = _matching(read_table(spark, path, schema, fmt), batch.select(*partition_by).distinct(), partition_by)
     _replace_partitions_safely(spark, merged_rows(touched, batch, keys), path, partition_by, fmt)
 
 
+def replace_keys(
+    spark: SparkSession,
+    batch: DataFrame,
+    keys: DataFrame,
+    path: str,
+    schema: str,
+    partition_by: Sequence[str],
+    fmt: str = "parquet",
+) -> None:
+    """Put ``batch`` in the place of all stored rows that have one of ``keys``.
+
+    ``keys`` holds distinct keys with all partition columns among them. A key without rows in the batch
+    loses its stored rows; the batch has no other keys. Both frames are read several times,
+    so they should be stored already. A partition that loses all its rows keeps one that :func:`present_rows` leaves out.
+    """
+    _check_keys(keys.columns, partition_by)
+    batch = batch.select(*column_names(schema))
+    if not table_exists(spark, path, schema, fmt):
+        overwrite_partitions(batch, path, partition_by, fmt)
+        return
+    finish_stopped_merge(spark, path, partition_by, fmt)
+    stored, touched = read_table(spark, path, schema, fmt), keys.select(*partition_by).distinct()
+    kept = present_rows(_matching(stored, touched, partition_by), partition_by).join(keys, keys.columns, "left_anti")
+    result = kept.select(*stored.columns).unionByName(batch)
+    held = _matching(stored.select(*partition_by).distinct(), touched, partition_by)
+    _replace_partitions_safely(spark, _with_emptied(result, held, partition_by), path, partition_by, fmt)
+
+
+def _with_emptied(result: DataFrame, touched: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``result`` and, for each of the ``touched`` partitions without rows in it, one with the partition columns alone."""
+    filled = result.select(*[F.col(c).alias(f"_filled_{c}") for c in partition_by]).distinct()
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_filled_{c}")) for c in partition_by])
+    return result.unionByName(touched.join(filled, same, "left_anti"), allowMissingColumns=True)
+
+
 def present_rows(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Rows of a stored table without those that only mark an emptied partition."""
     return df.where(reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in df.columns if c not in partition_by]))
@@ -205,17 +249,11 @@ def delete_insert(
     if not table_exists(spark, path, schema, fmt):
         overwrite_partitions(batch, path, partition_by, fmt)
         return
-    finish_stopped_merge(spark, path, schema, partition_by, fmt)
+    finish_stopped_merge(spark, path, partition_by, fmt)
     with _stored_copy(spark, batch, path, fmt) as rows:
         stored = present_rows(read_table(spark, path, schema, fmt), partition_by)
         values = rows.select(filter_col).distinct()
         losing = stored.join(values, filter_col, "left_semi").select(*partition_by)
         touched = losing.unionByName(rows.select(*partition_by)).distinct()
         kept = _matching(stored, touched, partition_by).join(values, filter_col, "left_anti").select(*stored.columns)
-        result = kept.unionByName(rows)
-        filled = result.select(*[F.col(c).alias(f"_filled_{c}") for c in partition_by]).distinct()
-        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_filled_{c}")) for c in partition_by])
-        emptied = touched.join(filled, same, "left_anti")
-        _replace_partitions_safely(
-            spark, result.unionByName(emptied, allowMissingColumns=True), path, partition_by, fmt
-        )
+        _replace_partitions_safely(spark, _with_emptied(kept.unionByName(rows), touched, partition_by), path, partition_by, fmt)

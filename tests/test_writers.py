@@ -85,7 +85,7 @@ def test_merge_stopped_while_replacing_partitions_loses_nothing(spark, path, mon
 
     batch = spark.createDataFrame([(3, "z", "A")], SCHEMA)
     with monkeypatch.context() as m:
-        m.setattr(tables, "overwrite_partitions", stop)
+        m.setattr(tables, "_replace", stop)
         with pytest.raises(RuntimeError):
             upsert(spark, batch, path, SCHEMA, ["k", "p"], ["p"])
     assert rows(read_table(spark, path, SCHEMA)) == [(2, "y", "B")]
@@ -94,6 +94,33 @@ def test_merge_stopped_while_replacing_partitions_loses_nothing(spark, path, mon
         assert rows(read_table(spark, path, SCHEMA)) == [(1, "x", "A"), (2, "y", "B"), (3, "z", "A")]
 
 
+def test_stopped_merge_never_undoes_newer_writes(spark, path, monkeypatch):
+    upsert(spark, spark.createDataFrame([(1, "x", "A"), (2, "y", "B")], SCHEMA), path, SCHEMA, ["k", "p"], ["p"])
+    replace = tables._replace
+
+    def stop_after(*args):
+        """Stands for a job that dies once its rows are in place, before it has tidied up."""
+        replace(*args)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(tables, "_replace", stop_after)
+        with pytest.raises(RuntimeError):
+            upsert(spark, spark.createDataFrame([(3, "z", "A")], SCHEMA), path, SCHEMA, ["k", "p"], ["p"])
+    overwrite_partitions(spark.createDataFrame([(4, "new", "A")], SCHEMA), path, ["p"])
+    create_or_append(spark.createDataFrame([(5, "newer", "A")], SCHEMA), path, ["p"])
+    upsert(spark, spark.createDataFrame([(6, "w", "B")], SCHEMA), path, SCHEMA, ["k", "p"], ["p"])
+    assert rows(read_table(spark, path, SCHEMA)) == [(2, "y", "B"), (4, "new", "A"), (5, "newer", "A"), (6, "w", "B")]
+
+
+def test_replace_keys_drops_keys_without_new_rows(spark, path):
+    overwrite_partitions(spark.createDataFrame([(1, "x", "A"), (1, "x2", "A"), (2, "y", "A"), (3, "z", "B"), (4, "v", "C")], SCHEMA), path, ["p"])
+    keys = spark.createDataFrame([(1, "A"), (3, "B"), (7, "D"), (8, "E")], "k int, p string")
+    for _ in range(2):
+        tables.replace_keys(spark, spark.createDataFrame([(1, "x3", "A"), (7, "u", "D")], SCHEMA), keys, path, SCHEMA, ["p"])
+        assert rows(present_rows(read_table(spark, path, SCHEMA), ["p"])) == [(1, "x3", "A"), (2, "y", "A"), (4, "v", "C"), (7, "u", "D")]
+
+
 def test_delete_insert_on_any_column(spark, path):
     stored = [(1, "x", "A"), (2, "y", "A"), (3, "x", "B"), (4, None, "C"), (5, "y", None)]
     overwrite_partitions(spark.createDataFrame(stored, SCHEMA), path, ["p"])
