@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from aerolake.functions import aqi_simplified, local_time, null_if_nan
 from aerolake.operators import rollups
-from aerolake.operators.spatial import located_stations, radius_join
+from aerolake.operators.spatial import nearest_stations
 
 # Upper ends of the bands of the official US index, in tenths of µg/m³ for pm2_5 and in µg/m³ for pm10.
 INDEX_BANDS = [50, 100, 150, 200, 300, 400, 500]
@@ -40,9 +40,7 @@ def official_aqi_daily(air_daily: DataFrame) -> DataFrame:
 
 def station_coverage_gaps(cities: DataFrame, stations: DataFrame, wanted: int = 50, radius_m: float = 100_000.0) -> DataFrame:
     """Cities with fewer than ``wanted`` stations within ``radius_m``, and how many are missing."""
-    q = cities.select("city", F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon"))
-    p = located_stations(stations).select(F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
-    near = radius_join(q, p, radius_m).groupBy("city").agg(F.count(F.lit(1)).alias("stations"), F.min("distance_m").alias("nearest_m"))
+    near = nearest_stations(cities, stations, wanted, radius_m).groupBy("city").agg(F.count(F.lit(1)).alias("stations"), F.min("distance_m").alias("nearest_m"))
     found = cities.select("city").join(near, "city", "left").withColumn("stations", F.coalesce("stations", F.lit(0)))
     return found.where(F.col("stations") < wanted).select("city", "stations", (F.lit(wanted) - F.col("stations")).alias("missing"), "nearest_m")
 

@@ -1,11 +1,15 @@
 """Reports over the scored gold table and over the hourly profile.
 
-All of them are single-pass aggregations, filters or top-k plans over the gold
-rows; none collects rows to the Spark driver.
+Most are single-pass aggregations, filters or top-k plans over the gold rows. None
+collects rows to the Spark driver; exact quantiles bring counts of buckets there.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,30 +61,47 @@ def category_counts(gold: DataFrame) -> DataFrame:
     return pairs.where(F.col("level").isNotNull()).groupBy("measure", "level").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def describe_scores(gold: DataFrame) -> DataFrame:
-    """Count, mean, sample std, min, interpolated quartiles and max of AQI and outdoor score.
+def exact_quantiles(values: DataFrame, fractions: Sequence[float], buckets: int = 1_000) -> dict[str, list[float]]:
+    """Interpolated quantiles of each ``measure`` in ``values`` (measure, value), at position ``q * (n - 1)``.
 
-    One aggregation computes both measures; ``percentile`` interpolates at
-    position q(n-1), unlike the approximate quartiles of ``DataFrame.summary``.
+    The rows at these positions are found by counting. A range that holds one is cut into buckets, their counts
+    tell in which it lies, and that bucket's least and greatest value are the next range, until
+    both are the same. No task or buffer holds more than the counts. Values are finite; null ones are left out.
     """
-    stats = []
-    for m in ("aqi_simplified", "outdoor_score"):
-        v = F.col(m).cast("double")
-        stats.append(
-            F.struct(
-                F.lit(m).alias("measure"),
-                F.count(v).alias("count"),
-                F.avg(v).alias("mean"),
-                F.stddev_samp(v).alias("std"),
-                F.min(v).alias("min"),
-                F.percentile(v, F.lit(0.25)).alias("p25"),
-                F.percentile(v, F.lit(0.5)).alias("p50"),
-                F.percentile(v, F.lit(0.75)).alias("p75"),
-                F.max(v).alias("max"),
-            ).alias(m)
-        )
-    one_row = gold.agg(*stats)
-    return one_row.select(F.inline(F.array("aqi_simplified", "outdoor_score")))
+    values = values.where(F.col("value").isNotNull()).select("measure", F.col("value").cast("double").alias("value")).checkpoint()
+    whole = {r.measure: r for r in values.groupBy("measure").agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("low"), F.max("value").alias("high")).collect()}
+    positions = {m: [q * (r.n - 1) for q in fractions] for m, r in whole.items()}
+    # Range of each wanted row, and how many rows come before the range.
+    ranges = {(m, row): (r.low, r.high, 0) for m, r in whole.items() for p in positions[m] for row in (math.floor(p), math.ceil(p))}
+    while wide := sorted({(m, low, high) for (m, _), (low, high, _) in ranges.items() if low < high}):
+        asked = F.broadcast(values.sparkSession.createDataFrame(wide, "measure string, low double, high double"))  # two a fraction at most
+        inside = values.join(asked, "measure").where(F.col("value").between(F.col("low"), F.col("high")))
+        bucket = F.floor((F.col("value") / 2 - F.col("low") / 2) / (F.col("high") / 2 - F.col("low") / 2) * buckets)
+        counted = inside.groupBy("measure", "low", "high", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("first"), F.max("value").alias("last"))
+        parts = defaultdict(list)
+        for r in counted.orderBy("bucket").collect():
+            parts[r.measure, r.low, r.high].append(r)
+        for (m, row), (low, high, before) in list(ranges.items()):
+            for part in parts.get((m, low, high), []):
+                if row < before + part.n:
+                    ranges[m, row] = (part.first, part.last, before)
+                    break
+                before += part.n
+    at = lambda m, row: ranges[m, row][0]
+    return {m: [at(m, math.floor(p)) + (p - math.floor(p)) * (at(m, math.ceil(p)) - at(m, math.floor(p))) for p in own] for m, own in positions.items()}
+
+
+def describe_scores(gold: DataFrame) -> DataFrame:
+    """Count, mean, sample std, min, interpolated quartiles and max of AQI and outdoor score."""
+    measures = ("aqi_simplified", "outdoor_score")
+    each = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+    values = gold.select(F.inline(each)).checkpoint()
+    quartiles = exact_quantiles(values, (0.25, 0.5, 0.75))
+    known = values.sparkSession.createDataFrame([(m, *quartiles.get(m, [None] * 3)) for m in measures], "measure string, p25 double, p50 double, p75 double")
+    stats = values.groupBy("measure").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max")
+    )
+    return known.join(stats, "measure", "left").select("measure", F.coalesce("count", F.lit(0)).alias("count"), "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def best_outdoor_days(gold: DataFrame, k: int = 5) -> DataFrame:

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions import EARTH_RADIUS_M, haversine_m
 from aerolake.functions.geo import with_geohash
 from aerolake.operators.graph import connected_components
+from aerolake.operators.nearest import nearest_points
 
 
 def _grid(radius_m: float) -> tuple[float, int]:
@@ -83,64 +84,19 @@ def located_stations(stations: DataFrame) -> DataFrame:
 
 
 def nearest_stations(cities: DataFrame, stations: DataFrame, k: int = 50, radius_m: float = 100_000.0) -> DataFrame:
-    """Per city the up to ``k`` nearest stations within ``radius_m``, ranked by distance then id.
-
-    Ranking runs in two steps, first within each (city, cell) and then per city
-    over at most ``k`` survivors per cell, so a dense area never sorts all its
-    stations in one task.
-    """
-    q = cities.select("city", F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon"))
-    p = located_stations(stations).select(
-        "station_id",
-        F.get(F.col("names"), 0).getField("name").alias("name"),
-        F.col("latitude").alias("p_lat"),
-        F.col("longitude").alias("p_lon"),
-    )
-    d, n_lon = _grid(radius_m)
-    p = p.withColumn("_cell", F.floor((F.col("p_lat") + F.lit(90.0)) / F.lit(d)) * n_lon
-                     + F.pmod(F.floor((F.col("p_lon") + F.lit(180.0)) / F.lit(d)), F.lit(n_lon)))
-    pairs = radius_join(q, p, radius_m)
-    order = [F.col("distance_m").asc(), F.col("station_id").asc()]
-    local = pairs.withColumn("_r", F.row_number().over(Window.partitionBy("city", "_cell").orderBy(*order))).where(
-        F.col("_r") <= k
-    )
-    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("city").orderBy(*order)))
-    return ranked.where(F.col("rank") <= k).select("city", "rank", "station_id", "distance_m", "name")
-
-
-def nearest_location_per_station(
-    spark: SparkSession, cities: DataFrame, stations: DataFrame, first_radius_m: float = 200_000.0
-) -> DataFrame:
-    """Assign every located station to its nearest city, however far away.
-
-    Radius search runs in rounds: a station with any city inside the searched
-    disc has found its nearest one; the others go to the next round with a
-    doubled radius. Once the radius covers half the globe every city is a
-    candidate, so the result is exact.
-    """
-    q = located_stations(stations).select(
-        "station_id", F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon")
-    )
-    p = cities.select("city", F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
-    found = []
-    remaining = q
-    radius = first_radius_m
-    half_globe = math.pi * EARTH_RADIUS_M
-    while True:
-        pairs = radius_join(remaining, p, min(radius, half_globe + 1.0))
-        best = pairs.groupBy("station_id").agg(F.min(F.struct("distance_m", "city")).alias("_b")).select(
-            "station_id", F.col("_b.city").alias("city"), F.col("_b.distance_m").alias("distance_m")
-        )
-        best = best.checkpoint()
-        found.append(best)
-        remaining = remaining.join(best.select("station_id"), "station_id", "left_anti").checkpoint()
-        if radius >= half_globe or remaining.isEmpty():
-            break
-        radius *= 2
-    out = found[0]
-    for f in found[1:]:
-        out = out.unionByName(f)
-    return out
+    """Per city the up to ``k`` nearest stations within ``radius_m``, ranked by distance then id."""
+    q = cities.select(F.col("city").alias("query"), F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon"))
+    p = stations.select(F.col("station_id").alias("point"), F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
+    near = nearest_points(q, p, k, radius_m)
+    names = stations.select(F.col("station_id").alias("point"), F.get(F.col("names"), 0).getField("name").alias("name"))
+    return near.join(names, "point").select(F.col("query").alias("city"), "rank", F.col("point").alias("station_id"), "distance_m", "name")
+
+
+def nearest_location_per_station(cities: DataFrame, stations: DataFrame) -> DataFrame:
+    """Assign every located station to its nearest city, however far away."""
+    q = stations.select(F.col("station_id").alias("query"), F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon"))
+    p = cities.select(F.col("city").alias("point"), F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
+    return nearest_points(q, p, 1).select(F.col("query").alias("station_id"), F.col("point").alias("city"), "distance_m")
 
 
 def nearby_city_pairs(cities: DataFrame, radius_m: float = 25_000.0) -> DataFrame:

@@ -36,9 +36,7 @@ def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_location_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every located station with its nearest resolved city."""
-    return spatial.nearest_location_per_station(
-        spark, _cities(spark, data_dir), read_input(spark, data_dir, "weather_stations")
-    )
+    return spatial.nearest_location_per_station(_cities(spark, data_dir), read_input(spark, data_dir, "weather_stations"))
 
 
 def nearby_city_pairs(spark: SparkSession, data_dir: str, radius_m: float = 25_000.0) -> DataFrame:

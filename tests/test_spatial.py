@@ -1,9 +1,11 @@
 """Spatial jobs against brute-force searches over every pair."""
 
+import math
 import random
 
 import pytest
 
+from aerolake.operators import nearest
 from aerolake.operators import spatial as ops
 from aerolake.plans import spatial
 from aerolake.plans import spatial_sql as sql
@@ -39,6 +41,32 @@ def test_radius_join_near_pole_and_date_line(spark):
     assert got == {("east", "s1"), ("pole", "s2"), ("south", "s3")}
 
 
+def made_points(rng, n):
+    """Points all over the globe, at its seams, and most of them in one city or in the same place."""
+    seams = [(90.0, 10.0), (90.0, -170.0), (-90.0, 0.0), (0.0, 180.0), (0.0, -180.0), (0.0, 179.999), (None, 3.0), (3.0, None)]
+    spread = [(math.degrees(math.asin(rng.uniform(-1, 1))), rng.uniform(-180, 180)) for _ in range(n // 5)]
+    return seams + spread + [(48.2 + rng.gauss(0, 0.05), 16.4 + rng.gauss(0, 0.05)) for _ in range(n)] + [(48.2, 16.4)] * 90
+
+
+@pytest.mark.parametrize("k, radius_m", [(1, math.inf), (7, math.inf), (100, 3_000.0), (3, 2_000_000.0)])
+def test_nearest_points_equal_brute_force(spark, k, radius_m):
+    rng = random.Random(k)
+    queries, points = made_points(rng, 60), made_points(rng, 1_500)
+    frame = lambda rows, name, side: spark.createDataFrame([(i, *p) for i, p in enumerate(rows)], f"{name} int, {side}_lat double, {side}_lon double")
+    found = {}
+    for r in nearest.nearest_points(frame(queries, "query", "q"), frame(points, "point", "p"), k, radius_m).collect():
+        found.setdefault(r["query"], {})[r["rank"]] = r.distance_m
+
+    def distance(a, b):
+        (la, lo), (lb, lp) = ([math.radians(v) for v in p] for p in (a, b))
+        h = math.sin((lb - la) / 2) ** 2 + math.cos(la) * math.cos(lb) * math.sin((lp - lo) / 2) ** 2
+        return 2 * 6_371_000.0 * math.asin(math.sqrt(min(1.0, h)))
+
+    for i, q in enumerate(queries):
+        own = sorted(distance(q, p) for p in points if None not in p) if None not in q else []
+        assert [found.get(i, {}).get(r) for r in range(1, k + 1)][: len(found.get(i, {}))] == pytest.approx([d for d in own if d <= radius_m][:k], abs=1e-3)
+
+
 def test_connected_regions_match_union_find(spark):
     stations = spark.read.parquet(f"{sf_dir('sf0.01')}/weather_stations.parquet")
     got = {r.station_id: (r.region, r.region_size) for r in spatial.connected_station_regions(spark, sf_dir("sf0.01")).collect()}
