@@ -172,7 +172,9 @@ def _own(memory: int):
                         yield unsettled(text, [member])
                         continue
                     node = trie.terminal(text)
-                    node.owner = [*(node.owner or []), member]
+                    if node.owner is None:
+                        node.owner = []
+                    node.owner.append(member)
                 while trie.bytes > memory and (spilled := trie.spill())[1]:
                     gone += (spilled[0],)
                     for text, members in spilled[1]:

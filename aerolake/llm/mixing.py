@@ -2,9 +2,10 @@
 
 A source's target over its size is the number of copies that each of its documents
 should have on average. Every document gets the whole part for certain. The rest is the
-document's chance of one copy more, and documents are ranked by their random odds over
-the odds of that chance: u / (1 - u) over p / (1 - p). The first of this order are taken,
-as many as fill the source's target in words.
+chance of one copy more for a document of average length; the odds of longer ones are better in
+proportion, so that the same words come from fewer documents taken again. Documents are ranked by their
+random odds over the odds of their chance: u / (1 - u) over p / (1 - p). The first of this order are
+taken, as many as fill the source's target in words.
 
 The order is cut by a histogram of about as many cells as a cell has rows, so that no
 task sorts a source.
@@ -48,10 +49,13 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mos
     return level.select("source", "source_size", F.least("limit", F.coalesce(reached, F.lit(float("inf"))) * F.col("weight")).alias("target"))
 
 
-def _order(chance: Column, doc_id: Column, seed: int) -> Column:
-    """A document's place in the Pareto order, from 0 to 1: q / (1 + q) for the ratio q of random to inclusion odds."""
+def _order(chance: Column, length: Column, doc_id: Column, seed: int) -> Column:
+    """A document's place in the Pareto order, from 0 to 1: q / (1 + q) for the ratio q of random to inclusion odds.
+
+    ``chance`` is that of a document of average length, and ``length`` this one's in proportion to it.
+    """
     u = (F.shiftrightunsigned(F.xxhash64(doc_id, F.lit(seed)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    random_odds, odds = u / (1 - u), chance / (1 - chance)
+    random_odds, odds = u / (1 - u), chance / (1 - chance) * length
     return F.when(chance > 0, random_odds / (random_odds + odds)).otherwise(F.lit(1.0))
 
 
@@ -66,7 +70,9 @@ def source_cuts(
     """
     targets = source_targets(sizes, weights, share, most_copies)
     average = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    rows = sizes.groupBy(F.col("source").alias("s")).agg(F.ceil(F.sqrt(F.count(F.lit(1)) / 16)).alias("cells"))
+    rows = sizes.groupBy(F.col("source").alias("s")).agg(
+        F.ceil(F.sqrt(F.count(F.lit(1)) / 16)).alias("cells"), F.greatest(F.avg("size"), F.lit(1e-9)).alias("average")
+    )
     targets = (
         targets.withColumn("whole", F.floor(average).cast("int"))
         .withColumn("chance", average - F.col("whole"))
@@ -75,8 +81,8 @@ def source_cuts(
         .drop("s")
         .checkpoint()
     )
-    by_source = targets.select(F.col("source").alias("s"), "chance", "wanted", "cells").where(F.col("chance") > 0)
-    ranked = sizes.join(by_source, F.col("source").eqNullSafe(F.col("s"))).withColumn("z", _order(F.col("chance"), F.col("doc_id"), seed))
+    by_source = targets.select(F.col("source").alias("s"), "chance", "wanted", "cells", "average").where(F.col("chance") > 0)
+    ranked = sizes.join(by_source, F.col("source").eqNullSafe(F.col("s"))).withColumn("z", _order(F.col("chance"), F.col("size") / F.col("average"), F.col("doc_id"), seed))
     ranked = ranked.withColumn("cell", F.least(F.floor(F.col("z") * F.col("cells")), F.col("cells") - 1))
 
     per_cell = ranked.groupBy("s", "cell").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"))
@@ -99,14 +105,18 @@ def source_cuts(
     )
     found = last.select(F.col("s").alias("cut_s"), "cut_cell", "last", F.struct("extra.z", "extra.doc_id").alias("extra"))
     joined = targets.join(found, F.col("source").eqNullSafe(F.col("cut_s")), "left")
-    return joined.select("source", "source_size", "target", "whole", "chance", "cells", "cut_cell", "last", "extra").checkpoint()
+    return joined.select("source", "source_size", "target", "whole", "chance", "cells", "average", "cut_cell", "last", "extra").checkpoint()
 
 
-def with_copies(docs: DataFrame, cuts: DataFrame, seed: int = 17) -> DataFrame:
-    """``doc`` (a row of ``docs`` as a struct), ``cut`` (its source's) and ``copies``, how often the mix takes the row."""
+def with_copies(docs: DataFrame, cuts: DataFrame, seed: int = 17, size: Column | None = None) -> DataFrame:
+    """``doc`` (a row of ``docs`` as a struct), ``cut`` (its source's) and ``copies``, how often the mix takes the row.
+
+    A row's ``size`` is its column of that name unless given as an expression over ``doc``.
+    """
+    size = F.col("doc.size") if size is None else size
     cut = cuts.select(F.struct("*").alias("cut"))
     both = docs.select(F.struct("*").alias("doc")).join(cut, F.col("doc.source").eqNullSafe(F.col("cut.source")))
-    both = both.withColumn("z", _order(F.col("cut.chance"), F.col("doc.doc_id"), seed))
+    both = both.withColumn("z", _order(F.col("cut.chance"), size / F.col("cut.average"), F.col("doc.doc_id"), seed))
     place = F.struct("z", F.col("doc.doc_id"))
     cell = F.least(F.floor(F.col("z") * F.col("cut.cells")), F.col("cut.cells") - 1)
     more = (cell < F.col("cut.cut_cell")) | ((cell == F.col("cut.cut_cell")) & (place <= F.col("cut.last")))
@@ -123,5 +133,5 @@ def mix(docs: DataFrame, seed: int = 17, **mixture) -> DataFrame:
     nearer. ``mixture`` is passed on to ``source_cuts``. An empty table gives no rows.
     """
     sizes = docs.select("doc_id", "source", word_count("text").alias("size")).checkpoint()
-    taken = with_copies(docs, source_cuts(sizes, seed=seed, **mixture), seed).where(F.col("copies") > 0)
+    taken = with_copies(docs, source_cuts(sizes, seed=seed, **mixture), seed, word_count("doc.text")).where(F.col("copies") > 0)
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")

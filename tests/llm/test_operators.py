@@ -192,6 +192,14 @@ def test_mix_meets_targets(spark):
     assert all(abs(words[s] - targets[s]) <= 45 for s in size)
 
 
+def test_longer_documents_are_taken_more_often(spark):
+    rows = [(i, "w " * (10 if i % 2 else 90), s) for i, s in enumerate(["a"] * 3_000 + ["b"] * 3_000)]
+    taken = Counter((r.source, len(r.text.split())) for r in mixing.mix(docs(spark, rows), weights=(1, 2), share=0.75).collect())
+    # Half of a's words: the odds are 1.8 for long documents and 0.2 for short ones until the target is full.
+    assert abs(taken["a", 90] * 90 + taken["a", 10] * 10 - 75_000) <= 45
+    assert taken["a", 90] > 2 * taken["a", 10] > 0 and taken["b", 90] == taken["b", 10] == 1_500
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(6)
     text = lambda bad: " ".join(rng.choice(["zorblax", "grumfit"]) + rng.choice("abcd") if bad and rng.random() < 0.1 else "".join(rng.choices("aeioulnrst", k=6)) for _ in range(80))
