@@ -1,15 +1,19 @@
 """Jobs over the hourly feeds: silver roll-ups, the scored gold join and its reports.
 
 Each job takes the session and the folder holding the input tables and returns
-a lazy DataFrame; nothing runs until the caller acts on it.
+a lazy DataFrame; nothing runs until the caller acts on it. Only ``describe_scores`` counts
+its way to exact quantiles first.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerolake.operators import reports, rollups
+from aerolake.operators.locations import points_as_of
 from aerolake.operators.locations import resolve_locations as _resolve
+from aerolake.schemas import HOURLY_FEEDS
 from aerolake.sources.tables import read_input
 
 INPUT_TABLES = [
@@ -105,3 +109,10 @@ def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry cities normalised and resolved to one point each."""
     return _resolve(read_input(spark, data_dir, "locations"))
+
+
+def city_points_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registered point in force for each city on each day that a feed was fetched for it."""
+    days = [read_input(spark, data_dir, f"{feed}_hourly").select("city", F.col("date_retrieved").alias("day")).distinct() for feed in HOURLY_FEEDS]
+    found = points_as_of(read_input(spark, data_dir, "locations"), days[0].union(days[1]).union(days[2]))
+    return found.withColumnRenamed("day", "date_retrieved")
