@@ -82,8 +82,11 @@ def air_quality_daily(hourly: DataFrame, cities: Iterable[str] | str | None = No
     return out.select(*column_names(AIR_QUALITY_DAILY))
 
 
-def hourly_profile(hourly: DataFrame, cities: Iterable[str] | str | None = None) -> DataFrame:
-    """Hour-of-day weather profile per city, over every day on record (no cell grouping)."""
+def hourly_profile(hourly: DataFrame, cities: Iterable[str] | str | None = None, days: Column | None = None) -> DataFrame:
+    """Hour-of-day weather profile per city, over every day on record (no cell grouping).
+
+    ``days`` counts the distinct values of ``date`` in another way, as streams can't count distinct values.
+    """
     ts = local_time("time")
     df = filter_cities(hourly, cities).select(
         F.hour(ts).alias("hour"),
@@ -99,7 +102,7 @@ def hourly_profile(hourly: DataFrame, cities: Iterable[str] | str | None = None)
         F.avg("t").alias("temp_avg"),
         F.avg("p").alias("precipitation_avg"),
         F.avg("w").alias("windspeed_avg"),
-        F.count_distinct("date").alias("days_count"),
+        (F.count_distinct("date") if days is None else days).alias("days_count"),
     )
     return out.select(*column_names(HOURLY_PROFILE))
 
