@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from aerolake.plans import retries
 from aerolake.session import new_store
-from aerolake.sources.requests import PAYLOAD_SCHEMA
+from aerolake.sources.requests import PAYLOAD_SCHEMA, fetch_payloads, request_rows
 from tests.conftest import sf_dir
 
 START = datetime.datetime(2026, 4, 27, 6)
@@ -49,3 +49,21 @@ def test_service_that_fails_twice_is_landed_by_the_third_run(spark):
         retries.send_again(spark, store, catalog, planned, send, now)
         assert [r.failures for r in retries.read_queue(spark, store).collect()] == ([queued] if queued else [])
     assert spark.read.parquet(f"{store}/bronze/forecast").count() == 1
+
+
+def test_requests_keep_their_gaps_when_a_run_starts_late(spark, tmp_path):
+    """Three requests half a second apart whose times have passed already."""
+    log = str(tmp_path)
+
+    def transport(url, headers):
+        with open(f"{log}/sent", "a") as f:
+            f.write(f"{datetime.datetime.now().timestamp()}\n")
+        return 503, None, None
+
+    times = [START + datetime.timedelta(seconds=k / 2) for k in range(3)]
+    rows = [("forecast", f"c{k}", 1.0, 2.0, START.date(), at) for k, at in enumerate(times)]
+    wanted = spark.createDataFrame(rows, "feed string, city string, latitude double, longitude double, run_date date, send_at timestamp_ntz")
+    catalog = spark.read.parquet(f"{sf_dir('sf0.001')}/feed_catalog.parquet")
+    assert len(fetch_payloads(request_rows(wanted, catalog, "send_at"), transport).collect()) == 3
+    sent = [float(t) for t in (tmp_path / "sent").read_text().split()]
+    assert len(sent) == 3 and min(b - a for a, b in zip(sent, sent[1:])) > 0.45
