@@ -264,12 +264,22 @@ def test_page_text(spark):
     article = "<nav>Menu</nav><article><h1>A &amp; B</h1><p>One\n two<br>three<p>Four<div class='comments'>No</div><script>'</p>'</script></article><footer>Foot</footer>"
     template = "<div>Welcome</div><p>{}</p><div>Imprint</div>"
     pages = [(1, "http://h/a", article), (2, "http://h/b", article), (3, "http://t/1", template.format("first")), (4, "http://www.t/2?x=1", template.format("second")), (5, None, None), (6, "http://u/", "")]
-    found = {r.page_id: r.text for r in html_text.extract(spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1)).collect()}
+    found = {r.page_id: r.text for r in html_text.extract(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
     assert found[1] == found[2] == "A & B\n\nOne two three\n\nFour"
     assert found[5] == found[6] == ""
     assert set(found) == {1, 2, 3, 4, 5, 6}
 
 
+def test_page_texts_do_not_depend_on_partitions(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "BLOCK_CHARS", 3_000)  # so that the host has several blocks
+    own = lambda i: f"Story {i % 70} of the host, told in a way of its own{'!' * (i % 70)}"
+    pages = [(i, f"http://big/{i * 37 % 101}", f"<div>Welcome to this host</div><p>{own(i)}</p><div>Imprint</div>") for i in range(150)]
+    table = spark.createDataFrame(pages + [(150, "http://big/5", None)] * 2, "page_id bigint, url string, html string")
+    texts = lambda n: sorted((r.page_id, r.text) for r in html_text.extract(table.repartition(n)).collect())
+    assert texts(1) == texts(50) == [(i, own(i)) for i in range(150)] + [(150, "")] * 2
+    assert html_text.extract(table.limit(0)).collect() == []
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     page = lambda *own: "<div>Welcome to this host</div>" + "".join(f"<p>{x}</p>" for x in own) + "<div>Imprint</div>"
     story = ["A long line of the story, number %d, that is told here." % k for k in range(8)]
@@ -278,7 +288,7 @@ def test_copies_of_a_page_keep_their_text(spark):
     pages += [(20 + i, f"http://mixed/a?x={i}", page(*story)) for i in range(3)] + [(23, "http://mixed/b", page("Another text of about the same length")), (24, "http://mixed/c", page(*story))]
     pages += [(30, "http://part/a?page=1", page(*story[:4])), (31, "http://part/a?page=all", page(*story)), (32, "http://part/b", page("Another text of about the same length"))]
     pages += [(40 + i, f"http://parts/a?page={i}", page(*story[2 * i : 2 * i + 2])) for i in range(4)] + [(44, "http://parts/a?page=all", page(*story))]
-    found = {r.page_id: r.text.split("\n\n") for r in html_text.extract(spark.createDataFrame(pages, "page_id bigint, url string, html string").coalesce(1)).collect()}
+    found = {r.page_id: r.text.split("\n\n") for r in html_text.extract(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
     assert len(found) == len(pages)
     assert all(found[i] == ["Welcome to this host", *story, "Imprint"] for i in range(5))
     assert all(found[10 + i] == ["Welcome to this host", *story, f"Seen {i} times", "Imprint"] for i in range(5))
