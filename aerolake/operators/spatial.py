@@ -74,7 +74,8 @@ def radius_join(
     d, n_lon = _grid(radius_m)
     q = _probe_cells(queries, q_lat, q_lon, radius_m, d, n_lon)
     p = _cell_key(points, p_lat, p_lon, d, n_lon)
-    j = q.join(p, ["_cy", "_cx"], "inner").drop("_cy", "_cx")
+    # Fanned out, the queries are many times larger than their table, which is what Spark goes by when it broadcasts a side.
+    j = q.hint("merge").join(p, ["_cy", "_cx"], "inner").drop("_cy", "_cx")
     j = j.withColumn("distance_m", haversine_m(q_lat, q_lon, p_lat, p_lon))
     return j.where(F.col("distance_m") <= F.lit(float(radius_m)))
 

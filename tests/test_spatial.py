@@ -4,6 +4,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerolake.operators import nearest
 from aerolake.operators import spatial as ops
@@ -28,6 +29,13 @@ def test_matches_brute_force(spark, job, statement, scale):
     assert_same_rows(job(spark, sf_dir(scale)).collect(), duckdb_rows(statement, scale), rel=1e-7)
 
 
+def test_radius_join_broadcasts_no_fanned_out_points(spark, capsys):
+    stations = ops.located_stations(spark.read.parquet(f"{sf_dir('sf0.01')}/weather_stations.parquet"))
+    side = lambda name: stations.select(F.col("station_id").alias(name), F.col("latitude").alias(f"{name}_lat"), F.col("longitude").alias(f"{name}_lon"))
+    ops.radius_join(side("q"), side("p"), 5_000.0).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_radius_join_near_pole_and_date_line(spark):
     # Made-up points around the date line and near the north pole.
     cities = spark.createDataFrame(
