@@ -31,6 +31,12 @@ def test_overwrite_replaces_only_touched_partitions(spark, path):
     assert rows(read_table(spark, path, SCHEMA)) == [(2, "b", "B"), (3, "a2", "A")]
 
 
+def test_tasks_share_the_partitions_of_a_small_batch(spark, path):
+    overwrite_partitions(spark.range(100).selectExpr("int(id) AS k", "'x' AS v", "string(id) AS p"), path, ["p"])
+    task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+    assert spark.read.schema(SCHEMA).parquet(path).select(task).distinct().count() > 1
+
+
 def test_overwrite_empty_batch_changes_nothing(spark, path):
     overwrite_partitions(spark.createDataFrame([(1, "a", "A")], SCHEMA), path, ["p"])
     overwrite_partitions(spark.createDataFrame([], SCHEMA), path, ["p"])
