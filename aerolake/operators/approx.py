@@ -77,7 +77,10 @@ def sample_per_city(hourly: DataFrame, fraction: float = 0.01, seed: int = 42) -
     w = Window.partitionBy("city")
     size = F.ceil(F.lit(fraction) * F.sum("_n").over(w))
     before = F.sum("_n").over(w.orderBy("_bucket")) - F.col("_n")
-    wanted = counts.select(F.col("city").alias("_city"), F.col("_bucket").alias("_taken"), (size - before).alias("_wanted"))
-    dealt = keyed.join(wanted.where("_wanted > 0"), F.col("city").eqNullSafe(F.col("_city")) & (F.col("_bucket") == F.col("_taken")))
+    taken = counts.select("city", "_bucket", (size - before).alias("_wanted")).where("_wanted > 0")
+    last = taken.groupBy(F.col("city").alias("_city")).agg(F.max(F.struct("_bucket", "_wanted")).alias("_last"))
+    # One small row per city, so that only the sampled buckets' rows are shuffled.
+    inside = F.col("city").eqNullSafe(F.col("_city")) & (F.col("_bucket") <= F.col("_last._bucket"))
+    dealt = keyed.join(F.broadcast(last), inside).withColumn("_wanted", F.when(F.col("_bucket") == F.col("_last._bucket"), F.col("_last._wanted")))
     place = F.row_number().over(Window.partitionBy("city", "_bucket").orderBy("_key"))
-    return dealt.withColumn("_place", place).where("_place <= _wanted").select(*hourly.columns)
+    return dealt.withColumn("_place", place).where("_wanted IS NULL OR _place <= _wanted").select(*hourly.columns)

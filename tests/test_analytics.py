@@ -64,3 +64,14 @@ def test_sample_sizes_are_exact(spark):
     assert got == {r.city: math.ceil(0.01 * r["count"]) for r in counts}
     full = spark.read.parquet(f"{d}/historical_hourly.parquet")
     assert sample.exceptAll(full).isEmpty()
+
+
+def test_sampling_joins_large_tables_without_shuffling_them(spark, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        approx.sample_hourly_rows(spark, sf_dir("sf0.01")).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
