@@ -37,6 +37,21 @@ def test_tasks_share_the_partitions_of_a_small_batch(spark, path):
     assert spark.read.schema(SCHEMA).parquet(path).select(task).distinct().count() > 1
 
 
+def test_few_tasks_list_a_table_of_many_partitions(spark, path):
+    overwrite_partitions(spark.range(60).selectExpr("int(id) AS k", "'x' AS v", "string(id) AS p"), path, ["p"])
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def listing_tasks(group, action):
+        context.setJobGroup(group, group)
+        action()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds]
+        return sum(stage.numTasks for stage in stages)
+
+    assert listing_tasks(f"exists {path}", lambda: table_exists(spark, path, SCHEMA)) == 0
+    assert 0 < listing_tasks(f"read {path}", lambda: read_table(spark, path, SCHEMA)) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_overwrite_empty_batch_changes_nothing(spark, path):
     overwrite_partitions(spark.createDataFrame([(1, "a", "A")], SCHEMA), path, ["p"])
     overwrite_partitions(spark.createDataFrame([], SCHEMA), path, ["p"])
