@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions import local_time, normalise_city
@@ -76,6 +76,16 @@ def city_cell_moves(daily_by_source: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def _hour_bit(instant: str) -> Column:
+    """The hour of an instant as one bit of a number."""
+    return F.expr(f"shiftleft(1, hour({instant}))")
+
+
+def _past_hour(instant: str) -> Column:
+    """``past_hour``, how many seconds an instant lies after its full hour."""
+    return F.expr(f"minute({instant}) * 60 + extract(second from {instant})").alias("past_hour")
+
+
 def city_day_completeness(feeds: dict[str, DataFrame]) -> DataFrame:
     """Per feed, city and day: rows, hours present and missing, hours with a value, fetches."""
     parts = []
@@ -92,24 +102,20 @@ def city_day_completeness(feeds: dict[str, DataFrame]) -> DataFrame:
     df = parts[0]
     for p in parts[1:]:
         df = df.unionByName(p)
-    # First collapse to one row per hour instant (and fetch), then count per day.
-    per_fetch_hour = df.groupBy("feed", "city", "instant", "fetched_at").agg(
-        F.count(F.lit(1)).alias("rows"), F.max("measured").alias("measured")
-    )
-    per_hour = per_fetch_hour.groupBy("feed", "city", "instant").agg(
-        F.sum("rows").alias("rows"), F.max("measured").alias("measured")
+    # The instants of a fetch that lie equally far into their hours are bits of one number. So a day of a fetch
+    # is one row before anything is shuffled, not 24.
+    day, past_hour = ["feed", "city", "date"], _past_hour("instant")
+    bit = _hour_bit("instant")
+    per_fetch = df.groupBy("feed", "city", F.to_date("instant").alias("date"), "fetched_at", past_hour).agg(
+        F.count(F.lit(1)).alias("rows"), F.bit_or(bit).alias("present"), F.bit_or(F.when(F.col("measured"), bit).otherwise(0)).alias("measured")
     )
-    hours = per_hour.groupBy("feed", "city", F.to_date("instant").alias("date")).agg(
-        F.sum("rows").alias("rows"),
-        F.count(F.lit(1)).alias("hours_present"),
-        F.count_if("measured").alias("hours_measured"),
+    hours = per_fetch.groupBy(*day, "past_hour").agg(
+        F.sum("rows").alias("rows"), F.bit_count(F.bit_or("present")).alias("present"), F.bit_count(F.bit_or("measured")).alias("measured")
     )
-    fetches = (
-        per_fetch_hour.select("feed", "city", F.to_date("instant").alias("date"), "fetched_at")
-        .distinct()
-        .groupBy("feed", "city", "date")
-        .agg(F.count(F.lit(1)).alias("fetches"))
+    hours = hours.groupBy(*day).agg(
+        F.sum("rows").alias("rows"), F.sum("present").alias("hours_present"), F.sum("measured").alias("hours_measured")
     )
+    fetches = per_fetch.select(*day, "fetched_at").distinct().groupBy(*day).agg(F.count(F.lit(1)).alias("fetches"))
     out = hours.join(fetches, ["feed", "city", "date"], "inner")
     return out.select(
         "feed", "city", "date", "rows", "hours_present",

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from aerolake.operators import quality
 from aerolake.plans import analytics, approx
 from aerolake.plans import analytics_sql as sql
 from tests.conftest import sf_dir
@@ -75,3 +76,31 @@ def test_sampling_joins_large_tables_without_shuffling_them(spark, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+HOURLY = "time string, temperature_2m double, city string, date_retrieved date, fetched_at timestamp_ntz"
+
+
+def hourly(spark, rows):
+    """Made-up hourly rows of one landing for each day in ``rows`` (minutes past the hour, value, day of landing)."""
+    days = [[(f"2026-03-01T{h:02d}:{minute:02d}", value, "a", f"2026-03-{day:02d}", f"2026-03-{day:02d} 06:00:00") for h in range(24)] for minute, value, day in rows]
+    names = ["time", "temperature_2m", "city", "date_retrieved", "fetched_at"]
+    return spark.createDataFrame(sum(days, []), "time string, temperature_2m double, city string, date_retrieved string, fetched_at string").select(
+        *[F.col(n).cast(kind.rsplit(" ", 1)[1]).alias(n) for n, kind in zip(names, HOURLY.split(", "))]
+    )
+
+
+def exchanges(capsys, df):
+    df.explain()
+    return [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_completeness_shuffles_days_and_no_hours(spark, capsys):
+    shuffled = exchanges(capsys, quality.city_day_completeness({"historical": hourly(spark, [(0, 1.0, 2)])}))
+    assert shuffled and not any("instant" in line for line in shuffled)
+
+
+def test_completeness_counts_instants_and_fetches(spark):
+    df = hourly(spark, [(0, 1.0, 2), (0, None, 3), (30, None, 3), (0, 1.0, 3)])
+    got = quality.city_day_completeness({"historical": df}).collect()
+    assert [tuple(r)[3:] for r in got] == [(96, 48, -24, 24, 2)]
