@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,20 +126,25 @@ def city_day_completeness(feeds: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_landing_rows(feeds: dict[str, DataFrame]) -> DataFrame:
-    """Per feed, city and retrieval day with copies: rows, distinct rows and repeated rows."""
+    """Per feed, city and retrieval day with copies: rows, distinct rows and repeated rows.
+
+    Only landings with more rows than hours can hold copies, so whole rows are compared in these alone.
+    """
     parts = []
     for feed, df in feeds.items():
-        counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-        parts.append(
-            counted.groupBy("city", "date_retrieved").agg(
-                F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
-            ).select(F.lit(feed).alias("feed"), "city", "date_retrieved", "rows", "distinct_rows")
+        landing, day = F.struct("city", "fetched_at").alias("_landing"), F.struct("city", "date_retrieved").alias("_day")
+        times = df.select(landing, day, local_time("time").alias("instant"))
+        per_day = times.groupBy("_landing", "_day", F.to_date("instant").alias("date"), _past_hour("instant")).agg(
+            F.count(F.lit(1)).alias("rows"), F.coalesce(F.bit_count(F.bit_or(_hour_bit("instant"))), F.lit(0)).alias("hours")
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = out.withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows"))
-    return out.where(F.col("repeated_rows") > 0)
+        crowded = per_day.where(F.col("rows") > F.col("hours")).select("_landing").distinct()
+        compared = df.select("*", landing).join(crowded.hint("shuffle_hash"), "_landing", "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        repeated = compared.where("_n > 1").groupBy(day).agg(F.sum(F.col("_n") - 1).alias("repeated_rows"))
+        rows = per_day.groupBy("_day").agg(F.sum("rows").alias("rows"))
+        parts.append(rows.join(repeated, "_day").select(
+            F.lit(feed).alias("feed"), "_day.*", "rows", (F.col("rows") - F.col("repeated_rows")).alias("distinct_rows"), "repeated_rows"
+        ))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def regional_daily_weather(daily: DataFrame) -> DataFrame:

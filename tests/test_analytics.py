@@ -104,3 +104,15 @@ def test_completeness_counts_instants_and_fetches(spark):
     df = hourly(spark, [(0, 1.0, 2), (0, None, 3), (30, None, 3), (0, 1.0, 3)])
     got = quality.city_day_completeness({"historical": df}).collect()
     assert [tuple(r)[3:] for r in got] == [(96, 48, -24, 24, 2)]
+
+
+def test_copies_are_equal_in_every_column(spark):
+    df = hourly(spark, [(0, 1.0, 2), (0, 2.0, 2), (0, None, 3), (0, None, 3), (0, 1.0, 3), (0, 1.0, 4)])
+    unknown = df.where("date_retrieved = '2026-03-03'").withColumns({"city": F.lit(None).cast("string"), "fetched_at": F.lit(None).cast("timestamp_ntz")})
+    got = quality.duplicate_landing_rows({"historical": df.union(unknown)}).collect()
+    assert sorted((r.city or "", r.date_retrieved.day, *r[3:]) for r in got) == [("", 3, 72, 48, 24), ("a", 3, 72, 48, 24)]
+
+
+def test_only_landings_with_more_rows_than_hours_are_compared(spark, capsys):
+    quality.duplicate_landing_rows({"historical": hourly(spark, [(0, 1.0, 2)])}).explain()
+    assert "LeftSemi" in capsys.readouterr().out
