@@ -32,6 +32,8 @@ LEAST_CONTEXTS, CONTEXTS_SHARE = 6, 50_000  # a beginning counts from so many co
 # Both dictionaries end with these bytes and every window begins with them, so that the
 # fixed cost of a compressed block is the same for both.
 LEAD = bytes([1, 2, 3, 4, 5, 6, 7, 8, 14, 15, 16, 17, 18, 19, 20, 21])
+# Zstandard starts no match in the last eight bytes of its input, where most short words would lie whole.
+TAIL = bytes([22, 23, 24, 25, 26, 27, 28, 29])
 
 
 def _beginnings(texts: list[str]) -> tuple[Counter, int]:
@@ -94,7 +96,7 @@ class ToxicityModel:
     def _learn(self, windows: list[str]) -> None:
         toxic, ordinary = self._compressor(self.toxic).compress, self._compressor(self.ordinary).compress
         for w in windows:
-            window = LEAD + f" {w.lower()}".encode()
+            window = LEAD + f" {w.lower()}".encode() + TAIL
             self.saved[w] = len(ordinary(window)) - len(toxic(window))
 
     def features(self, texts: pa.Array) -> np.ndarray:

@@ -214,6 +214,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r.doc_id for r in kept} == {i for i, s in scores.items() if s < 0.7}
 
 
+def test_short_words_are_told_apart(spark):
+    # Made-up insults of four or five letters.
+    rng = random.Random(16)
+    text = lambda bad: " ".join(rng.choice(["zorb", "grumf", "vlix"]) if bad and rng.random() < 0.1 else "".join(rng.choices("aeioulnrst", k=6)) for _ in range(80))
+    rows = [(i, text(i % 4 == 0), "a") for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id bigint, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score(docs(spark, rows[200:]), toxicity.train(docs(spark, rows), labels)).collect()}
+    assert sum((scores[i] >= 0.7) == (i % 4 == 0) for i in range(200, 400)) >= 195
+
+
 def test_toxicity_without_labels(spark):
     model = toxicity.train(docs(spark, odd_rows()), spark.createDataFrame([], "doc_id bigint, toxic int"))
     assert {r.score < 0.01 for r in toxicity.score(docs(spark, odd_rows()), model).collect()} == {True}
