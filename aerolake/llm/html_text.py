@@ -1,18 +1,19 @@
-"""Main text of web pages by their tags, and by comparing pages with a neighbour on the same host.
-
-Elements that never hold main text (menus, forms, scripts and the like, by tag or class) go,
-and a page that marks an article is reduced to it. All other pages are sorted by host and URL
-path and compared with a page near them that is no copy. Their text lines are aligned by a
-longest common subsequence, and lines that both share are template text and go. A page that
-has only copies beside it keeps its text. Pages with the same lines are compared once, and the
-result depends on the pages alone, not on how their table is partitioned.
+"""Main text of web pages, by comparing each with a neighbour on the same host and by its tags.
+
+Elements that never hold main text (menus, forms, scripts and the like, by tag or class) go.
+All pages are then sorted by host and URL path and compared with a page near them that is no
+copy. Their text lines are aligned by a longest common subsequence, and lines that both share
+are template text. A page that marks articles keeps those with lines of its own, whole;
+any other page keeps the lines that it doesn't share. A page that has only copies beside it
+keeps its text. Pages with the same lines are compared once, and the result depends on the
+pages alone, not on how their table is partitioned.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter, defaultdict, deque
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -43,20 +44,21 @@ COPIED_SHARE = 0.8  # of a page's characters: another page that has as many of t
 OTHERS = 4  # different pages of a host that are at hand for comparison
 BLOCK_CHARS = 8_000_000  # of different pages of a host that are compared with one another, as one task holds them at once
 
-Page = list[tuple[str, bool]]
+Page = list[tuple[Hashable, int]]  # lines, each with the number of the article that it lies in, or 0
 
 
 class _Lines(HTMLParser):
-    """Collects the text lines of a page, and for each whether it lies in an article, and in one within a dropped element."""
+    """Collects the text lines of a page, and for each the article it lies in, and whether that is within a dropped element."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool, bool]] = []
-        self.open: list[tuple[str, int, bool, bool]] = []  # tag, how far dropped, in an article, in one within a dropped element
+        self.lines: list[tuple[str, int, bool]] = []
+        self.open: list[tuple[str, int, int, bool]] = []  # tag, how far dropped, article, whether that is within a dropped element
+        self.articles = 0
         self.parts: list[str] = []
 
-    def _state(self) -> tuple[int, bool, bool]:
-        return self.open[-1][1:] if self.open else (KEPT, False, False)
+    def _state(self) -> tuple[int, int, bool]:
+        return self.open[-1][1:] if self.open else (KEPT, 0, False)
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
@@ -84,7 +86,10 @@ class _Lines(HTMLParser):
             own = KEPT
         if main and not article and dropped == SET_ASIDE:
             dropped, within = own, True
-        self.open.append((tag, max(dropped, own), article or main, within))
+        if main and not article:
+            self.articles += 1
+            article = self.articles
+        self.open.append((tag, max(dropped, own), article, within))
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
@@ -100,7 +105,7 @@ class _Lines(HTMLParser):
 
 
 def text_lines(html: str) -> Page:
-    """The lines of a page that may be main text, in page order, each with whether it lies in the article.
+    """The lines of a page that may be main text, in page order, each with the number of its article.
 
     Articles within dropped elements may be comments or teasers. They count only on a page without
     another article, if they hold more text than the rest of it, which then stays as well.
@@ -113,10 +118,10 @@ def text_lines(html: str) -> Page:
     size = sum(len(line) for line, _ in rest)
     if any(article for _, article in rest) or sum(len(line) for line, _, _ in page.lines) <= 2 * size:
         return rest
-    return [(line, size == 0) for line, _, _ in page.lines]
+    return [(line, 0 if size else article) for line, article, _ in page.lines]
 
 
-def common_lines(a: list[str], b: list[str]) -> set[int]:
+def common_lines(a: list[Hashable], b: list[Hashable]) -> set[int]:
     """Places in ``a`` of a longest common subsequence of two lists of lines (Hunt and Szymanski's algorithm)."""
     start = 0
     while start < min(len(a), len(b)) and a[start] == b[start]:
@@ -146,49 +151,57 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def main_text(page: Page, neighbour: Page | None) -> str:
-    """A page's lines without those it shares with its neighbour, joined by blank lines.
+def main_lines(page: Page, neighbour: Page | None) -> list[int]:
+    """Places of a page's main text: the articles that have lines the neighbour lacks, or on a page without articles those lines.
 
-    A page that marks an article is that article; the comparison decides about all others.
+    Articles that the neighbour has as well, such as teasers, are template text, unless nothing else is marked.
     """
-    if any(article for _, article in page):
-        return "\n\n".join(line for line, article in page if article)
     shared = common_lines([line for line, _ in page], [line for line, _ in neighbour]) if neighbour else set()
-    return "\n\n".join(line for i, (line, _) in enumerate(page) if i not in shared)
+    own = [i for i in range(len(page)) if i not in shared]
+    marked = {article for _, article in page} - {0}
+    if not marked:
+        return own
+    kept = marked & {page[i][1] for i in own} or marked
+    return [i for i, (_, article) in enumerate(page) if article in kept]
+
+
+def main_text(page: Page, neighbour: Page | None) -> str:
+    """A page's main text as :func:`main_lines` finds it, joined by blank lines."""
+    return "\n\n".join(page[i][0] for i in main_lines(page, neighbour))
 
 
 def copied_share(lines: Counter, other: Counter) -> float:
-    """Share of a page's characters in lines that the other page has as well; both are counts of lines."""
-    return sum(len(line) * min(n, other[line]) for line, n in lines.items()) / sum(len(line) * n for line, n in lines.items())
+    """Share of a page's characters in lines that the other page has as well; both count lines, given as a hash and a length."""
+    return sum(line[1] * min(n, other[line]) for line, n in lines.items()) / sum(line[1] * n for line, n in lines.items())
 
 
 class _Block:
-    """Gives the main texts of neighbouring pages of a host, each as soon as a page to compare it with is known."""
+    """Finds the main text of neighbouring pages of a host, each as soon as a page to compare it with is known."""
 
     def __init__(self):
         self.others: deque[tuple[Counter, Page]] = deque(maxlen=OTHERS)  # no copies of one another, latest first
         self.waiting: list[tuple[tuple, Page]] = []
 
-    def _text(self, page: Page, lines: Counter) -> str | None:
-        """Main text of a page, or None while all known pages are copies or parts of it, or it of them."""
+    def _found(self, page: Page, lines: Counter) -> list[int] | None:
+        """Places of a page's main text, or None while all known pages are copies or parts of it, or it of them."""
         for other, neighbour in self.others:
             if max(copied_share(lines, other), copied_share(other, lines)) < COPIED_SHARE:
-                return main_text(page, neighbour)
+                return main_lines(page, neighbour)
         if len(self.others) < OTHERS:
             return None
         # Lines that so many different pages all have are template text.
-        return main_text(page, [line for line in page if all(line[0] in other for other, _ in self.others)])
+        return main_lines(page, [line for line in page if all(line[0] in other for other, _ in self.others)])
 
     def _settle(self, pages: list[tuple[tuple, Page]]) -> Iterator[tuple]:
         for key, page in pages:
-            text = self._text(page, Counter(line for line, _ in page))
-            if text is None:
+            found = self._found(page, Counter(line for line, _ in page))
+            if found is None:
                 self.waiting.append((key, page))
             else:
-                yield *key, text
+                yield *key, found
 
     def add(self, key: tuple, page: Page) -> Iterator[tuple]:
-        """Keys, with their texts, of the pages that the next page settles."""
+        """Keys of the pages that the next page settles, with the places of their main text."""
         yield from self._settle([(key, page)])
         lines = Counter(line for line, _ in page)
         if all(min(copied_share(lines, other), copied_share(other, lines)) < COPIED_SHARE for other, _ in self.others):
@@ -198,9 +211,9 @@ class _Block:
                 yield from self._settle(waiting)
 
     def rest(self) -> Iterator[tuple]:
-        """Keys of the pages that have no other page to be compared with, with their whole texts."""
+        """Keys of the pages that have no other page to be compared with, with the places of all their text."""
         for key, page in self.waiting:
-            yield *key, main_text(page, None)
+            yield *key, main_lines(page, None)
 
 
 def host_of(url: str) -> Column:
@@ -214,46 +227,43 @@ def path_of(url: str) -> Column:
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of each page that its tags settle, or else its lines."""
+    """The lines of each page that may be main text, and the article of each."""
     for whole in batches:
         for batch in slices(whole, "html"):
-            texts, lines = [], []
-            for html in batch["html"].to_pylist():
-                page = text_lines(html or "")
-                settled = not page or any(article for _, article in page)
-                texts.append(main_text(page, None) if settled else None)
-                lines.append(None if settled else "\n".join(line for line, _ in page))
-            found = [pa.array(texts, pa.string()), pa.array(lines, pa.string())]
-            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], *found], ["page_id", "url", "text", "lines"])
+            pages = [text_lines(html or "") for html in batch["html"].to_pylist()]
+            lines = pa.array([[line for line, _ in page] for page in pages], pa.list_(pa.string()))
+            articles = pa.array([[article for _, article in page] for page in pages], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], lines, articles], ["page_id", "url", "lines", "articles"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The main text of each page, from pages that are sorted by host and block."""
-    as_batch = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)], ["host", "digest", "text"])
+    """The places of each page's main text, from pages that are sorted by host and block."""
+    types = [pa.string(), pa.string(), pa.list_(pa.int32())]
+    as_batch = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["host", "digest", "places"])
     block, name = _Block(), None
-    for whole in batches:
-        for batch in slices(whole, "lines"):
-            out = []
-            for host, number, digest, lines in zip(*(batch[c].to_pylist() for c in ("host", "block", "digest", "lines"))):
-                if (host, number) != name:
-                    out += block.rest()
-                    block, name = _Block(), (host, number)
-                out += block.add((host, digest), [(line, False) for line in lines.split("\n")])
-            if out:
-                yield as_batch(out)
+    for batch in batches:
+        out = []
+        for host, number, digest, *page in zip(*(batch[c].to_pylist() for c in ("host", "block", "digest", "hashes", "lengths", "articles"))):
+            if (host, number) != name:
+                out += block.rest()
+                block, name = _Block(), (host, number)
+            hashes, lengths, articles = page
+            out += block.add((host, digest), list(zip(zip(hashes, lengths), articles)))
+        if out:
+            yield as_batch(out)
     if out := list(block.rest()):
         yield as_batch(out)
 
 
 def _in_blocks(pages: DataFrame) -> DataFrame:
-    """``pages`` (host, path, page_id, digest, lines) with ``block``, which cuts the pages of a host, in order, by their size.
+    """``pages`` (host, path, page_id, digest, lengths and others) with ``block``, which cuts the pages of a host, in order, by their size.
 
     The pages are sorted in ranges. A range needs only the sizes of those before it, so no task holds a whole host.
     A very long page counts as a quarter of a block, and the end of a host belongs to its last full
     block, so that every page has others beside it.
     """
     order = ["host", "path", "page_id", "digest"]
-    chars = F.least(F.length("lines"), F.lit(BLOCK_CHARS // 4)).alias("chars")
+    chars = F.least(F.aggregate("lengths", F.lit(0), lambda size, n: size + n), F.lit(BLOCK_CHARS // 4)).alias("chars")
     placed = pages.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = placed.select("*", chars, F.monotonically_increasing_id().alias("place"), F.spark_partition_id().alias("range")).checkpoint()
     before = lambda size, w: F.coalesce(F.sum(size).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -268,7 +278,7 @@ def _in_blocks(pages: DataFrame) -> DataFrame:
 def extract(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` of every row of ``pages`` (page_id, url, html).
 
-    Each page without an article is compared with the latest different page before it on its
+    Each page is compared with the latest different page before it on its
     host, or else with the first after it. Copies don't count, nor do pages of which one holds the
     other; if there are several different ones of these, lines that all of them have go.
     A page without any to compare it with keeps its text. Pages are compared within blocks of
@@ -277,11 +287,13 @@ def extract(pages: DataFrame) -> DataFrame:
     url count as one host. An empty table gives an empty result.
     """
     rows = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html")
-    read = rows.mapInArrow(_read, "page_id bigint, url string, text string, lines string").checkpoint()
-    open_ = read.where(F.col("text").isNull()).select("page_id", "url", host_of("url").alias("host"), path_of("url").alias("path"), F.sha2("lines", 256).alias("digest"), "lines")
-    first = F.min(F.struct("path", "page_id")).alias("first")
-    different = open_.groupBy("host", "digest").agg(first, F.first("lines").alias("lines")).select("host", "first.*", "digest", "lines")
-    sorted_ = _in_blocks(different).repartition("host", "block").sortWithinPartitions("host", "block", "range", "place")
-    texts = sorted_.select("host", "block", "digest", "lines").mapInArrow(_compare, "host string, digest string, text string")
-    compared = open_.select("page_id", "url", "host", "digest").join(texts, ["host", "digest"])
-    return read.where(F.col("text").isNotNull()).select("page_id", "url", "text").unionByName(compared.select("page_id", "url", "text"))
+    read = rows.mapInArrow(_read, "page_id bigint, url string, lines array<string>, articles array<int>")
+    read = read.withColumns({"host": host_of("url"), "digest": F.sha2(F.to_json(F.struct("lines", "articles")), 256)})
+    # Hashes of the lines are compared, so that the texts themselves move once.
+    outline = [F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"), F.transform("lines", lambda line: F.length(line)).alias("lengths"), "articles"]
+    filled = read.where(F.size("lines") > 0).select("host", "digest", path_of("url").alias("path"), "page_id", F.struct(*outline).alias("outline"))
+    different = filled.groupBy("host", "digest").agg(F.min(F.struct("path", "page_id")).alias("first"), F.first("outline").alias("outline"))
+    sorted_ = _in_blocks(different.select("host", "first.*", "digest", "outline.*")).repartition("host", "block").sortWithinPartitions("host", "block", "range", "place")
+    found = sorted_.select("host", "block", "digest", "hashes", "lengths", "articles").mapInArrow(_compare, "host string, digest string, places array<int>")
+    text = F.array_join(F.transform("places", lambda i: F.get("lines", i)), "\n\n")
+    return read.join(found, ["host", "digest"], "left").select("page_id", "url", F.coalesce(text, F.lit("")).alias("text"))

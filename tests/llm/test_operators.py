@@ -307,6 +307,15 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert all(found[40 + i] == story[2 * i : 2 * i + 2] for i in range(4))
 
 
+def test_articles_that_neighbours_share_are_template_text(spark):
+    page = lambda *own: "".join(f"<article><p>{x}</p><p>Read on</p></article>" for x in own) + "<div>Imprint</div>"
+    stories = [f"Story {i} is told here, in a way of its own{'!' * i}" for i in range(4)]
+    pages = [(i, f"http://news/{i}", page(story, "Our offer of the week")) for i, story in enumerate(stories)]
+    pages += [(10, "http://same/1", page("Gone") + "<div>One long line on this page</div>"), (11, "http://same/2", page("Gone") + "<div>Another long line on that</div>")]
+    found = {r.page_id: r.text for r in html_text.extract(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    assert found == {**{i: f"{story}\n\nRead on" for i, story in enumerate(stories)}, 10: "Gone\n\nRead on", 11: "Gone\n\nRead on"}
+
+
 def test_layout_names_keep_the_article():
     article = "<article><p>Long main text</p><div class='comments'>No</div></article>"
     text = lambda html: html_text.main_text(html_text.text_lines(html), None)
